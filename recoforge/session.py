@@ -34,22 +34,23 @@ def get_session(master: str | None = None, app_name: str = "recoforge",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and streaming progress.
 
-    Jobs cut long lineages and keep streaming progress there. The setting
-    must name a folder every executor can reach; nothing machine-local is
-    chosen here.
+    Taken from ``spark.checkpoint.dir`` (or a checkpoint folder already set on
+    the SparkContext). It must name a folder every executor can reach;
+    nothing machine-local is chosen here.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    current = sc._jsc.sc().getCheckpointDir()
+    if not current.isEmpty():
+        return current.get()
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
             "(for example an object-store or HDFS path) before running this job")
-    if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+    sc.setCheckpointDir(root)
+    return sc._jsc.sc().getCheckpointDir().get()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

@@ -676,3 +676,71 @@ def similar_items_all(spark: SparkSession, data_dir: str, k: int = 8) -> DataFra
             .join(m.items.select("parent_asin"), "parent_asin", "left_semi"))
     top = top_k_per_group(rows, ["parent_asin"], [F.col("sim").desc(), F.col("neighbour_asin").asc()], k)
     return top.select("parent_asin", "rank", "neighbour_asin", "sim")
+
+
+# ---------------------------------------------------------------- whole evaluation job
+
+
+def evaluate_model(spark: SparkSession, data_dir: str, k: int = TOP_N, alpha: float | None = None) -> DataFrame:
+    """One report row: rating error, ranking metrics, baseline hit rates and score scale.
+
+    The hybrid and the three baselines are ranked in one pass over the users.
+    """
+    import logging
+    ctx = ModelContext(spark, data_dir)
+    a = _alpha(ctx, alpha)
+    truth = ctx.truth("test")
+    users = _eval_users(ctx, truth)
+    picks = _baseline_picks(ctx, users, a, k)
+    m = _metrics(picks, truth, users, k, ["variant"])
+    wide = m.groupBy().pivot("variant", ["hybrid", "popularity", "pure_collaborative", "pure_content"]).agg(
+        F.first("hit_rate_at_k"))
+    hyb = m.where(F.col("variant") == "hybrid").drop("variant")
+    err = _error_summary(_predictions(ctx, "test", a))
+    scale = score_scale_report(spark, data_dir)
+    out = (err.join(hyb, how="cross").join(wide, how="cross").join(scale, how="cross")
+           .select(F.lit(a).alias("alpha"), F.lit(k).alias("k"), "rmse", "mae", "pairs",
+                   F.col("users_evaluated").cast("bigint").alias("users_evaluated"),
+                   (F.col("recall_at_k") / k).alias("precision_at_k"), "recall_at_k", "ndcg_at_k",
+                   "hit_rate_at_k", "popularity", "pure_collaborative", "pure_content", "hybrid",
+                   "preference_std_mean", "content_std_mean", "item_bias_std", "content_identical",
+                   (F.col("hybrid") <= F.col("popularity")).alias("fail_vs_popularity")))
+    logging.getLogger(__name__).debug("evaluation plan built for alpha=%s", a)
+    return out
+
+
+def write_evaluation(spark: SparkSession, data_dir: str, out_path: str, sweep: bool = False) -> dict:
+    """Run the evaluation, log gate failures and write the report as one JSON document."""
+    import json
+    import logging
+    log = logging.getLogger(__name__)
+    report = evaluate_model(spark, data_dir).collect()[0].asDict()
+    if sweep:
+        report["alpha_sweep"] = [r.asDict() for r in tune_alpha(spark, data_dir).collect()]
+    if report["content_identical"]:
+        log.error("score-scale gate failed: content scores are identical across users")
+    if report["preference_std_mean"] is not None and report["preference_std_mean"] < 0.01:
+        log.error("score-scale gate failed: preference spread below 0.01")
+    if report["fail_vs_popularity"]:
+        log.error("hybrid hit rate %.5f does not beat popularity %.5f", report["hybrid"] or 0,
+                  report["popularity"] or 0)
+    with open(out_path, "w", encoding="utf-8") as fh:
+        json.dump(report, fh, indent=2, default=str)
+    return report
+
+
+def main(argv: list[str] | None = None) -> None:
+    import argparse
+    import logging
+    parser = argparse.ArgumentParser(description="Evaluate a stored model bundle.")
+    parser.add_argument("--data", required=True, help="folder with the rating tables and the model bundle")
+    parser.add_argument("--out", required=True, help="path of the JSON report")
+    parser.add_argument("--sweep", action="store_true", help="also sweep the hybrid weight on validation")
+    args = parser.parse_args(argv)
+    logging.basicConfig(level=logging.INFO)
+    from recoforge.session import get_session
+    write_evaluation(get_session(), args.data, args.out, args.sweep)
+
+
+if __name__ == "__main__":
+    main()

@@ -12,6 +12,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
@@ -32,13 +33,13 @@ def _strip_marks_one(s):
     return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def ascii_fold(s: pd.Series) -> pd.Series:
     """NFKD, then drop every non-ASCII character."""
     return s.map(_ascii_fold_one, na_action="ignore")
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def strip_accents(s: pd.Series) -> pd.Series:
     """NFKD, then drop combining marks (accents); other characters stay."""
     return s.map(_strip_marks_one, na_action="ignore")

@@ -8,6 +8,7 @@ import logging
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from recoforge.operators.ranking import top_k_per_group
@@ -44,7 +45,7 @@ def _hash_bucket_one(uid: str) -> int:
     return int.from_bytes(digest, "big") % HASH_BUCKETS
 
 
-@pandas_udf("long")
+@pandas_udf(T.LongType())
 def user_hash_bucket(user_ids: pd.Series) -> pd.Series:
     """Stable bucket in [0, 1e6) of each user id: 8-byte BLAKE2b, big-endian, mod 1e6.
 

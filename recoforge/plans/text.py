@@ -253,17 +253,17 @@ def grid_search(spark: SparkSession, data_dir: str, factors: tuple = GRID_FACTOR
              .join(bu, "user_id").join(bi, "parent_asin").join(F.broadcast(mu), how="cross"))
     grid = [(f, a) for f in factors for a in alphas]
     cols = []
-    for f, a in grid:
+    for g, (f, a) in enumerate(grid):
         d = F.aggregate(F.zip_with(F.slice("uf", 1, f), F.slice("vf", 1, f), lambda x, y: x * y),
                         F.lit(0.0), lambda acc, x: acc + x)
         cf = clip_rating(F.col("mu") + F.col("bu") + F.col("bi") + d)
         cb = clip_rating(F.col("mu") + F.col("bi"))
         err = a * cf + (1 - a) * cb - F.col("rating")
-        cols.append(F.sqrt(F.avg(err * err)).alias(f"r{f}_{a}"))
+        cols.append(F.sqrt(F.avg(err * err)).alias(f"r{g}"))
     agg = valid.agg(*cols, F.count(F.lit(1)).alias("pairs"))
     rows = agg.select(F.explode(F.array(*[
-        F.struct(F.lit(f).alias("factors"), F.lit(float(a)).alias("alpha"), F.col(f"r{f}_{a}").alias("rmse"))
-        for f, a in grid])).alias("g"), "pairs")
+        F.struct(F.lit(f).alias("factors"), F.lit(float(a)).alias("alpha"), F.col(f"r{g}").alias("rmse"))
+        for g, (f, a) in enumerate(grid)])).alias("g"), "pairs")
     out = rows.select("g.factors", "g.alpha", "g.rmse", "pairs")
     best = out.agg(F.min("rmse").alias("best_rmse"))
     return out.join(F.broadcast(best), how="cross").select(

@@ -37,7 +37,7 @@ def clean_records(winners: DataFrame) -> DataFrame:
 
 def with_pos(catalog: DataFrame) -> DataFrame:
     """Add ``pos``: 1-based rank of the record in the catalogue ordered by id."""
-    return global_row_number(catalog, [F.col("id").asc()], "pos")
+    return global_row_number(catalog, [F.col("id").asc()], "pos", reuse_input=True)
 
 
 def buckets(catalog: DataFrame, min_bucket: int = MIN_BUCKET) -> DataFrame:

@@ -13,8 +13,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
-    """Add a dense 1..n position under ``order`` (which must be a total order)."""
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    Used before operators that scan their input several times (range
+    bounds, partition counts, block pairing), so an expensive upstream plan
+    runs once; the checkpoint also survives the loss of an executor.
+    """
+    from recoforge.session import checkpoint_root
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def global_row_number(df: DataFrame, order: list[Column], name: str = "rank",
+                      reuse_input: bool = False) -> DataFrame:
+    """Add a dense 1..n position under ``order`` (which must be a total order).
+
+    The input is read three times (range bounds, partition sizes, numbering);
+    pass ``reuse_input=True`` to checkpoint an expensive input first.
+    """
+    if reuse_input:
+        df = materialize(df)
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
     tagged = ordered.withColumn("_part", F.spark_partition_id())
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

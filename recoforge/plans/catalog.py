@@ -190,12 +190,13 @@ def search_suggest(spark: SparkSession, data_dir: str, q: str = "charger") -> Da
 
 def catalog_sort_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position of every record under each storefront sort order."""
-    c = cat.with_pos(load_catalog(spark, data_dir)).select(
-        "id", "pos", "rating_number", "average_rating", "price", "title")
-    out = c
+    from recoforge.operators.ranking import materialize
+    c = materialize(cat.with_pos(load_catalog(spark, data_dir)).select(
+        "id", "pos", "rating_number", "average_rating", "price", "title"))
+    out = c.select("id", "pos")
     for sort in cat.SORT_ORDERS:
         col = "pos_" + sort.replace("-", "_")
-        out = global_row_number(out, cat.sort_keys(sort), col)
+        out = out.join(global_row_number(c, cat.sort_keys(sort), col).select("id", col), "id")
     return out.select("id", "pos", "pos_popular", "pos_rating", "pos_price_asc", "pos_price_desc", "pos_title")
 
 

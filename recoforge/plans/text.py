@@ -16,7 +16,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recoforge.functions.text import english_stop_words, tokens, unigrams_and_bigrams
+from recoforge.functions.text import english_stop_words, fold_text, tokens, unigrams_and_bigrams
 from recoforge.operators import interactions as ops
 from recoforge.operators import similarity as sim
 from recoforge.operators.ranking import global_row_number
@@ -52,9 +52,15 @@ def _n_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _tf(spark: SparkSession, data_dir: str, stop: list[str] | None = None) -> DataFrame:
     stop = english_stop_words() if stop is None else stop
-    docs = _docs(spark, data_dir).select("parent_asin", unigrams_and_bigrams(tokens(F.col("text"), stop))
-                                         .alias("terms"))
-    return sim.term_frequencies(docs)
+    return sim.term_frequencies(document_terms(_docs(spark, data_dir), stop))
+
+
+def document_terms(docs: DataFrame, stop: list[str]) -> DataFrame:
+    """(parent_asin, terms): each step in its own projection, so the Python fold
+    runs once per text and the token array is built once."""
+    folded = docs.select("parent_asin", fold_text(F.col("text")).alias("folded"))
+    toks = folded.select("parent_asin", tokens(F.col("folded"), stop, folded=True).alias("toks"))
+    return toks.select("parent_asin", unigrams_and_bigrams(F.col("toks")).alias("terms"))
 
 
 def tokenize_ngrams(spark: SparkSession, data_dir: str, stop: list[str] | None = None) -> DataFrame:
@@ -200,9 +206,7 @@ def train_bundle(spark: SparkSession, data_dir: str, out_dir: str, k: int = N_FA
     model_ids = items.select("parent_asin")
     catalog = load_catalog(spark, data_dir).join(model_ids.withColumnRenamed("parent_asin", "id"), "id", "left_semi")
     stop = english_stop_words()
-    docs = catalog.select(F.col("id").alias("parent_asin"),
-                          unigrams_and_bigrams(tokens(F.col("text"), stop)).alias("terms"))
-    tf = sim.term_frequencies(docs)
+    tf = sim.term_frequencies(document_terms(catalog.select(F.col("id").alias("parent_asin"), "text"), stop))
     n = catalog.agg(F.count(F.lit(1)).alias("n"))
     neighbours = sim.cosine_top_k(sim.tfidf(tf, sim.vocabulary(tf, n), n)).select(
         "parent_asin", "neighbour_asin", F.col("sim").cast("float").alias("sim"))

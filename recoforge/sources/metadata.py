@@ -19,7 +19,10 @@ REJECT_REASONS = ("broken", "not_object", "no_id", "blank_title", "duplicate")
 def parse_lines(meta_lines: DataFrame) -> DataFrame:
     """Parse each line once: adds ``rec`` (VARIANT), ``parent_asin`` (when a
     string) and ``reason`` (first failed usability check, NULL when usable)."""
-    parsed = meta_lines.select("line_no", "line", F.expr("try_parse_json(line)").alias("rec"))
+    # The parsed value comes out of a one-element generator: filters on it are
+    # then evaluated above the parse instead of being pushed below it with the
+    # parse repeated inside every condition.
+    parsed = meta_lines.select("line_no", "line", F.explode(F.array(F.expr("try_parse_json(line)"))).alias("rec"))
     pa = string_field("rec", "parent_asin")
     title = string_field("rec", "title")
     reason = (F.when(F.col("rec").isNull(), F.lit("broken"))

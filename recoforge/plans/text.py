@@ -109,13 +109,20 @@ def _indexed(cells: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 
 def fit_als(cells: DataFrame, rank: int = N_FACTORS, iterations: int = ALS_ITERATIONS, reg: float = ALS_REG,
-            confidence: float = ALS_CONFIDENCE, seed: int = RANDOM_SEED) -> DataFrame:
+            confidence: float = ALS_CONFIDENCE, seed: int = RANDOM_SEED, solver: str = "exact") -> DataFrame:
     """Implicit-feedback ALS on summed cells: (kind, id, factors).
 
     Preference 1 on observed cells with confidence 1 + confidence * value / 5,
-    0 elsewhere. Spark's solver scales the regularisation by each row's
-    number of observed cells.
+    0 elsewhere. ``solver="exact"`` solves every row with the plain ridge
+    penalty (``operators.als``); ``solver="spark"`` uses ``pyspark.ml``'s ALS,
+    which scales the penalty by each row's number of observed cells.
     """
+    if solver == "exact":
+        from recoforge.operators import als as exact
+        uf, itf = exact.fit(cells, rank, iterations, reg, confidence, RATING_SCALE, seed)
+        return (uf.select(F.lit("user").alias("kind"), "id", F.col("f").cast("array<float>").alias("factors"))
+                .unionByName(itf.select(F.lit("item").alias("kind"), "id",
+                                        F.col("f").cast("array<float>").alias("factors"))))
     users, items, x = _indexed(cells)
     x = x.select("u", "i", (F.col("rating") / RATING_SCALE).alias("r"))
     als = ALS(rank=rank, maxIter=iterations, regParam=reg, implicitPrefs=True, alpha=confidence,
@@ -123,7 +130,8 @@ def fit_als(cells: DataFrame, rank: int = N_FACTORS, iterations: int = ALS_ITERA
               coldStartStrategy="nan", checkpointInterval=5)
     model = als.fit(x)
     uf = model.userFactors.join(users, F.col("id") == F.col("u")).select(
-        F.lit("user").alias("kind"), F.col("user_id").alias("id"), F.col("features").cast("array<float>").alias("factors"))
+        F.lit("user").alias("kind"), F.col("user_id").alias("id"),
+        F.col("features").cast("array<float>").alias("factors"))
     itf = model.itemFactors.join(items, F.col("id") == F.col("i")).select(
         F.lit("item").alias("kind"), F.col("parent_asin").alias("id"),
         F.col("features").cast("array<float>").alias("factors"))

@@ -84,7 +84,42 @@ MODEL_SUMMARY_COUNTS = """
 select (select count(*) from model_users) as users, (select count(*) from model_items) as items
 """
 
+POPULARITY_THRESHOLD = """
+with c as (select parent_asin, count(*) as cnt from ratings_train where parent_asin is not null group by 1),
+t as (select count(*) as products, quantile_cont(cnt, 0.8) as threshold from c)
+select t.products, t.threshold, (select count(*) from c where cnt >= t.threshold) as popular from t
+"""
+
+RATINGS_REJECTS = """
+with tagged as (
+  select *, case when user_id is null then 'null_user' when parent_asin is null then 'null_item'
+                 when rating is null then 'null_rating' when rating < 1 or rating > 5 then 'rating_out_of_range'
+            end as reason
+  from ratings_train),
+good as (select user_id, parent_asin, rating, timestamp, count(*) as c from tagged where reason is null group by all),
+counts as (
+  select reason, count(*) as n from tagged where reason is not null group by 1
+  union all select 'exact_copy', coalesce(sum(c - 1), 0) from good),
+reasons(reason) as (values ('null_user'), ('null_item'), ('null_rating'), ('rating_out_of_range'), ('exact_copy'))
+select r.reason, coalesce(c.n, 0)::bigint as count from reasons r left join counts c using (reason)
+"""
+
+BASKET_TOTALS = """
+with l as (select distinct * from cart_lines),
+m as (
+  select basket_id, parent_asin, count(*) as n, sum(qty) as s, arg_min(qty, line_no) as q0, arg_min(price, line_no) as p
+  from l group by 1, 2)
+select basket_id, count(*) as lines,
+       sum(case when n = 1 then q0 else least(s, 99) end)::bigint as count,
+       coalesce(sum(case when p is not null then p * (case when n = 1 then q0 else least(s, 99) end) end), 0)::double as subtotal,
+       coalesce(sum(case when p is null then (case when n = 1 then q0 else least(s, 99) end) end), 0)::bigint as unpriced
+from m group by 1
+"""
+
 ORACLE_SQL = {
+    "popularity_threshold": POPULARITY_THRESHOLD,
+    "ratings_rejects": RATINGS_REJECTS,
+    "basket_totals": BASKET_TOTALS,
     "drop_null_keys": DROP_NULL_KEYS,
     "interaction_matrix": INTERACTION_MATRIX,
     "eda_profile": EDA_PROFILE,

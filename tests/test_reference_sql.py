@@ -6,11 +6,14 @@ import duckdb
 import pandas as pd
 import pytest
 
-from recoforge.plans import dataset, model
+from recoforge.plans import catalog, dataset, model
 from recoforge.plans.reference_sql import ORACLE_SQL
 
 TABLES = ("ratings_train", "model_users", "model_items", "item_neighbours", "model_info", "cart_lines")
 JOBS = {
+    "popularity_threshold": dataset.popularity_threshold,
+    "ratings_rejects": dataset.ratings_rejects,
+    "basket_totals": catalog.basket_totals,
     "drop_null_keys": dataset.drop_null_keys,
     "interaction_matrix": dataset.interaction_matrix,
     "eda_profile": dataset.eda_profile,

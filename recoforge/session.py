@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,14 +39,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and streaming progress.
 
     Taken from ``spark.checkpoint.dir`` (or a checkpoint folder already set on
-    the SparkContext). It must name a folder every executor can reach;
-    nothing machine-local is chosen here.
+    the SparkContext). It must name a folder every executor can reach. Only a
+    session in local mode, whose tasks share one machine, gets a temporary
+    folder where the setting is missing.
     """
     sc = spark.sparkContext
     current = sc._jsc.sc().getCheckpointDir()
     if not current.isEmpty():
         return current.get()
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if not root and re.fullmatch(r"local(\[[^\[\]]*\])?", sc.master):
+        root = tempfile.mkdtemp(prefix="run-")
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "

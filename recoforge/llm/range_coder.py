@@ -17,11 +17,11 @@ import zlib
 
 import numpy as np
 
-BLOCK_IDS = 4096
+BLOCK_IDS = 2048
 
 _SCALE = 18                      # order-0 frequencies sum to 2 ** _SCALE
 _TOTAL = _SCALE + 6              # the mixture sums to 2 ** _TOTAL
-_SLOTS = 11                      # log2 of a block's context slots of each order
+_SLOTS = 10                      # log2 of a block's context slots of each order
 _MASK = (1 << 32) - 1
 _AHEAD = 3
 
@@ -36,44 +36,47 @@ def _mixture() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     free = (1 << _TOTAL) - (1 << (_SCALE + shift))
     part = two / np.maximum(two + (1 - two) * one, 1e-9)
     first = np.where(one > 0, np.floor(free * part), free).astype(np.int64)
-    return shift, first, free - first
+    return shift.astype(np.int32), first.astype(np.int32), (free - first).astype(np.int32)
 
 
 _SHIFT, _TWO, _ONE = _mixture()
+_HASHES = np.array([0x1E3779B1, 0x05EBCA6B], dtype=np.int32)
+#: By trust, and 8 more if the prediction held: whether it stays, and its new trust.
+_STAYS = np.arange(16) > 2
+_TRUST = np.array([1, 1, 1, 1, 2, 2, 3, 3, 1, 2, 3, 4, 5, 6, 7, 7], dtype=np.int32)
 
 
 class _Model:
     """Predictions of all blocks at one position."""
 
     def __init__(self, blocks: int, frequency: np.ndarray):
-        self.frequency = frequency
-        self.below = np.cumsum(frequency) - frequency
+        self.frequency = frequency.astype(np.int32)
+        self.below = (np.cumsum(frequency) - frequency).astype(np.int32)
         self.tables = [np.zeros(blocks << _SLOTS, dtype=np.int32) for _ in range(2)]
-        self.base = np.arange(blocks, dtype=np.int64) << _SLOTS
-        self.last = [np.zeros(blocks, dtype=np.int64) for _ in range(2)]
+        self.base = np.arange(blocks, dtype=np.int32) << _SLOTS
+        self.last = [np.zeros(blocks, dtype=np.int32) for _ in range(2)]
 
     def predict(self) -> None:
         before, earlier = self.last
-        mask = (1 << _SLOTS) - 1
-        hashed = before * 0x9E3779B1
-        self.at = [self.base + ((hashed + earlier * 0x85EBCA6B >> 7) & mask), self.base + ((hashed >> 7) & mask)]
-        two, one = (t[i].astype(np.int64) for t, i in zip(self.tables, self.at))
-        mixed = (two & 7) * 8 + (one & 7)
+        mask = np.int32((1 << _SLOTS) - 1)
+        hashed = before * _HASHES[0]
+        self.at = [self.base + ((hashed + earlier * _HASHES[1] >> 9) & mask), self.base + ((hashed >> 9) & mask)]
+        two, one = (t.take(i) for t, i in zip(self.tables, self.at))
         self.trust = two & 7, one & 7
         self.guess = two >> 3, one >> 3
-        self.shift, self.two, self.one = _SHIFT[mixed], _TWO[mixed], _ONE[mixed]
+        mixed = (self.trust[0] << 3) + self.trust[1]
+        self.shift, self.two, self.one = _SHIFT.take(mixed), _TWO.take(mixed), _ONE.take(mixed)
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and width of the ids' ranges."""
         two, one = self.guess
-        start = (self.below[ids] << self.shift) + self.two * (two < ids) + self.one * (one < ids)
-        return start, (self.frequency[ids] << self.shift) + self.two * (two == ids) + self.one * (one == ids)
+        start = (self.below.take(ids) << self.shift) + self.two * (two < ids) + self.one * (one < ids)
+        return start, (self.frequency.take(ids) << self.shift) + self.two * (two == ids) + self.one * (one == ids)
 
     def update(self, ids: np.ndarray) -> None:
         for table, at, guess, trust in zip(self.tables, self.at, self.guess, self.trust):
-            hit = guess == ids
-            stay = hit | (trust > 2)
-            table[at] = np.where(stay, guess, ids) << 3 | np.where(hit, np.minimum(trust + 1, 7), np.where(stay, trust >> 1, 1))
+            change = trust + ((guess == ids) << 3)
+            table[at] = np.where(_STAYS.take(change), guess, ids) << 3 | _TRUST.take(change)
         self.last = [ids, self.last[0]]
 
 
@@ -103,7 +106,7 @@ def encode(ids: np.ndarray) -> dict[str, bytes | int]:
     frequency = _scaled(counts)
     blocks = -(-n // BLOCK_IDS)
     steps = min(n, BLOCK_IDS)
-    grid = np.zeros(blocks * steps, dtype=np.int64)
+    grid = np.zeros(blocks * steps, dtype=np.int32)
     grid[:n] = symbols
     grid = np.ascontiguousarray(grid.reshape(blocks, steps).T)
     model = _Model(blocks, frequency)
@@ -164,14 +167,14 @@ def decode(coded: dict[str, bytes | int]) -> np.ndarray:
     later = (digits[:-1] & 0xFFFF) << 8 | digits[1:] >> 16
     at = begin + 2
 
-    symbol_at = np.repeat(np.arange(len(alphabet)), frequency)
+    symbol_at = np.repeat(np.arange(len(alphabet), dtype=np.int32), frequency)
     model = _Model(blocks, frequency)
-    grid = np.zeros((steps, blocks), dtype=np.int64)
+    grid = np.zeros((steps, blocks), dtype=np.int32)
     span = np.full(blocks, (1 << 56) - 1, dtype=np.int64)
     tail = n - (blocks - 1) * steps
     for step in range(steps):
         unit = span >> _TOTAL
-        value = np.minimum((code.view(np.uint64) // unit.view(np.uint64)).view(np.int64), (1 << _TOTAL) - 1)
+        value = np.minimum(code.view(np.uint64) // unit.view(np.uint64), np.uint64((1 << _TOTAL) - 1)).astype(np.int32)
         model.predict()
         (two, one), rest = model.guess, value
         start, width = model.interval(two)

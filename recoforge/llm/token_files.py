@@ -24,7 +24,7 @@ from recoforge.llm.buffers import slices
 from recoforge.llm.tokenizing import SLICE_BYTES, piece_encoder
 
 #: Ids in one row of the table, about; a longer document has a row of its own.
-PIECE_IDS = 4 << 20
+PIECE_IDS = 8 << 20
 
 _CODED = "n long, alphabet binary, frequency binary, sizes binary, checks binary, payload binary"
 PIECES = f"part int, piece int, ids array<long>, lengths array<long>, {_CODED}"

@@ -1,11 +1,11 @@
-"""Fast exact encoding with tokenizers that never join text across a space.
+"""Fast exact encoding with tokenizers that never join words.
 
 Byte-level tokenizers that split before " word", and those that drop white
 space, give the same ids whether a text is encoded whole or cut before each
-space that a visible character follows. The pieces repeat a lot, so each
-distinct piece of a slice is encoded once, and recent pieces are remembered
-between the tasks of a worker. Cuts before characters that may be Unicode white
-space are left out.
+space that a visible character follows, and between a letter and a punctuation
+mark. The pieces repeat a lot, so each distinct piece of a slice is encoded
+once, and pieces that occur again are remembered between the tasks of a worker.
+Cuts before characters that may be Unicode white space are left out.
 """
 
 from __future__ import annotations
@@ -22,11 +22,13 @@ from recoforge.llm.buffers import byte_table, text_buffer
 #: Bytes that can follow a cut: ASCII graphic characters, and lead bytes no white space begins with.
 _VISIBLE = byte_table(bytes([*range(0x21, 0x7F), *(b for b in range(0xC3, 0xF5) if b not in (0xE1, 0xE2, 0xE3))]))
 
+_LETTER = byte_table(bytes([*range(0x41, 0x5B), *range(0x61, 0x7B)]))
+_STOP = byte_table(b",.!?;:")
 
 #: Text that is worth encoding together, as pieces repeat in it.
 SLICE_BYTES = 16 << 20
 #: Pieces remembered by a worker; beyond that it forgets them all and starts anew.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 20
 
 
 class PieceEncoder:
@@ -46,20 +48,24 @@ class PieceEncoder:
         cut = np.zeros(len(data), dtype=bool)
         if len(data):
             cut[:-1] = (data[:-1] == 32) & _VISIBLE[data[1:]]
+            cut[1:] |= _LETTER[data[:-1]] & _STOP[data[1:]]
             cut[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
         starts = np.flatnonzero(cut)
         ends = np.append(starts, len(data)).astype(np.int64)
         pieces = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(data)])
         pieces = pieces.dictionary_encode()
-        distinct, known = pieces.dictionary.to_pylist(), self._known
+        distinct, which, known = pieces.dictionary.to_pylist(), pieces.indices.to_numpy(), self._known
         if len(known) > REMEMBERED:
             known.clear()
-        new = [x for x in distinct if x not in known]
-        for at in range(0, len(new), 4096):
-            some = new[at:at + 4096]
-            for piece, found in zip(some, self._tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                known[piece] = array("I", found.ids).tobytes()
-        return [known[x] for x in distinct], pieces.indices.to_numpy(), np.searchsorted(starts, offsets)
+        ids = list(map(known.get, distinct))
+        new = [i for i, found in enumerate(ids) if found is None]
+        for at in range(0, len(new), 1024):
+            some = new[at:at + 1024]
+            for i, found in zip(some, self._tokenizer.encode_batch_fast([distinct[i] for i in some], add_special_tokens=False)):
+                ids[i] = array("I", found.ids).tobytes()
+        often = np.bincount(which, minlength=len(ids)) > 1
+        known.update((distinct[i], ids[i]) for i in new if often[i])
+        return ids, which, np.searchsorted(starts, offsets)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """Number of tokens of each text."""

@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recoforge.llm import decontamination, language_id, mixing, simhash, token_files
+from recoforge.llm import (decontamination, exact_dedup, language_id, mixing, secret_scan, simhash, token_counts, token_files,
+                           toxicity, url_filter)
 from recoforge.operators.ranking import materialize
 from recoforge.session import scratch_path
 
@@ -58,3 +59,49 @@ def corpus_token_ids(spark: SparkSession, data_dir: str, tokenizer: str | None =
     path = scratch_path(spark, "token-files")
     token_files.write_token_files(_table(spark, data_dir, "documents"), path, tokenizer, end_id=2)
     return token_files.read_token_files(spark, path).withColumnRenamed("id", "doc_id")
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents have the same text up to white space, and which of them stays."""
+    return exact_dedup.duplicate_groups(_table(spark, data_dir, "documents"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, tokenizer: str | None = None, cache: str | None = None,
+                          limit: int = 2048) -> DataFrame:
+    """The number of tokens of every document. Without a cache path, the run has a cache of its own."""
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = token_counts.count_tokens(docs, tokenizer, cache or scratch_path(spark, "token-counts"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return found.select("doc_id", size.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+#: Verdicts on hosts, their subdomains and the beginnings of their paths.
+URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/")]
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to crawl each page, by rules and by the record of similar URLs."""
+    pages = _table(spark, data_dir, "pages").select("page_id", "url")
+    return url_filter.judge(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "template", "purity")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from the labels of three quarters of them."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    labels = _table(spark, data_dir, "labels").select("doc_id", "toxic")
+    model = toxicity.fit(docs.where(language_id.training_rows()).join(labels, "doc_id"))
+    return toxicity.score(docs, model).select(
+        "doc_id", (~language_id.training_rows()).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"),
+        toxicity.above_threshold(model).alias("above_language_threshold"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document: counts of the pattern matches, and all spans."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = secret_scan.find_secrets(docs, secret_scan.infer_formats(docs))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("secrets", lambda s: s["kind"] != "format")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed(base), 256).alias("base_sha256"),
+                        listed(F.col("secrets")).alias("spans"))

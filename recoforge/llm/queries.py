@@ -70,10 +70,10 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer: str | N
                           limit: int = 2048) -> DataFrame:
     """The number of tokens of every document. Without a cache path, the run has a cache of its own."""
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    found = token_counts.count_tokens(docs, tokenizer, cache or scratch_path(spark, "token-counts"))
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    return found.select("doc_id", size.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", size.alias("n_bytes"))
+    found = token_counts.count_tokens(docs, tokenizer, cache or scratch_path(spark, "token-counts"), keep=["doc_id", "n_bytes"])
+    return found.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
 #: Verdicts on hosts, their subdomains and the beginnings of their paths.

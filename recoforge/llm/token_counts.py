@@ -37,9 +37,13 @@ def _cached(spark: SparkSession, cache: str, version: str) -> DataFrame:
     return known.where(F.col("tokenizer") == version).groupBy("content").agg(F.max("n_tokens").alias("n_tokens"))
 
 
-def count_tokens(docs: DataFrame, tokenizer: str, cache: str, text: str = "text", normalise=one_space) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer: str, cache: str, text: str = "text", normalise=one_space,
+                 keep: list[str] | None = None) -> DataFrame:
     """Add ``n_tokens`` to every document. ``cache`` is a path that all executors reach; it need not exist.
 
+    ``keep`` names the columns to return (all, unless given); without the text
+    among them, counts meet the documents without moving texts.
+
     ``tokenizer`` is a file of the tokenizers library. ``normalise`` must not
     change what the tokenizer makes of a text.
     """
@@ -54,6 +58,6 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, text: str = "text"
     counted = append_by_text(missing, "text", fields, lambda: lambda texts: [piece_encoder(tokenizer).count(texts)], SLICE_BYTES)
     counted.select(F.lit(version).alias("tokenizer"), "content", "n_tokens").write.mode("append").parquet(cache)
 
-    found = docs.withColumn("_content", content).drop("n_tokens")
+    found = docs.select(*[c for c in keep or docs.columns if c != "n_tokens"], content.alias("_content"))
     counts = _cached(spark, cache, version).withColumnRenamed("content", "_content")
     return found.join(counts, "_content").drop("_content")

@@ -26,7 +26,7 @@ _LETTER = byte_table(bytes([*range(0x41, 0x5B), *range(0x61, 0x7B)]))
 _STOP = byte_table(b",.!?;:")
 
 #: Text that is worth encoding together, as pieces repeat in it.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 #: Pieces remembered by a worker; beyond that it forgets them all and starts anew.
 REMEMBERED = 1 << 20
 

@@ -30,7 +30,7 @@ from recoforge.operators.ranking import materialize
 ORDER = 4
 #: 4-grams rarer than this share of a language's characters leave its model, which bounds it to a million entries.
 RAREST = 1e-6
-#: Documents of the training rows on which the rejection limits are set, at most.
+#: Documents of the training rows on which the rejection limits are set, about.
 CALIBRATION_ROWS = 20_000
 #: A text is rejected beyond this many times the calibration documents' upper spread.
 TOLERANCE = 3.0
@@ -210,7 +210,9 @@ def _calibrate(models: LanguageModels, labelled: DataFrame) -> None:
             return [pa.array(list(bits)), pa.array(n)]
         return measure
 
-    rows = labelled.where("text is not null and lang is not null").orderBy(F.xxhash64("text")).limit(CALIBRATION_ROWS)
+    share = min(1.0, CALIBRATION_ROWS / max(labelled.count(), 1))
+    place = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(1 << 30))  # copies fall apart
+    rows = labelled.where(place < int(share * (1 << 30))).where("text is not null and lang is not null")
     found = append_by_text(rows, "text", fields, prepare).drop("text").where("chars > 0").toPandas()
     width = len(models.languages)
     models.centre, models.limit = np.full(width, 4.0), np.full(width, np.inf)

@@ -90,7 +90,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document, learned from the labels of three quarters of them."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     labels = _table(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.fit(docs.where(language_id.training_rows()).join(labels, "doc_id"))
+    model = toxicity.fit(docs, labels.where(language_id.training_rows()))
     return toxicity.score(docs, model).select(
         "doc_id", (~language_id.training_rows()).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"),
         toxicity.above_threshold(model).alias("above_language_threshold"))

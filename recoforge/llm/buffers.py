@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 
 _ODD = 0x9E3779B97F4A7C15
@@ -134,6 +134,7 @@ def append_by_text(docs: DataFrame, text: str, fields: list[StructField],
             added = compute(part.column(part.schema.get_field_index(text)))
             own = [part.column(part.schema.get_field_index(f.name)) for f in kept]
             yield pa.RecordBatch.from_arrays([*own, *map(as_array, added)], names=[f.name for f in kept] + names)
+        pa.default_memory_pool().release_unused()  # the worker lives on
 
     return docs.mapInArrow(run, StructType([*kept, *fields]))
 

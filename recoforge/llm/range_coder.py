@@ -99,7 +99,7 @@ def encode(ids: np.ndarray) -> dict[str, bytes | int]:
     if int(ids.max()) < max(n, 1 << 20):
         counts = np.bincount(ids)
         alphabet = np.flatnonzero(counts)
-        symbols = np.cumsum(counts > 0)[ids] - 1
+        symbols = (np.cumsum(counts > 0) - 1).astype(np.int32)[ids]
         counts = counts[alphabet]
     else:
         alphabet, symbols, counts = np.unique(ids, return_inverse=True, return_counts=True)
@@ -108,6 +108,7 @@ def encode(ids: np.ndarray) -> dict[str, bytes | int]:
     steps = min(n, BLOCK_IDS)
     grid = np.zeros(blocks * steps, dtype=np.int32)
     grid[:n] = symbols
+    del symbols
     grid = np.ascontiguousarray(grid.reshape(blocks, steps).T)
     model = _Model(blocks, frequency)
     digits = np.zeros((steps + 2, blocks), dtype=np.uint32)
@@ -135,7 +136,8 @@ def encode(ids: np.ndarray) -> dict[str, bytes | int]:
     for place in range(steps + 1, 0, -1):  # carries go to the digit before
         digits[place - 1] += digits[place] >> np.uint32(24)
     digits &= np.uint32(0xFFFFFF)
-    kept = np.ascontiguousarray(digits.T)[np.arange(steps + 2) < used[:, None]]
+    del grid, model
+    kept = digits.T[np.arange(steps + 2) < used[:, None]]
     payload = np.ascontiguousarray(kept.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3]).tobytes()
     return {"n": n, "alphabet": alphabet.astype("<u4").tobytes(), "frequency": frequency.astype("<u4").tobytes(),
             "sizes": used.astype("<u4").tobytes(), "checks": _checks(payload, used), "payload": payload}
@@ -158,13 +160,17 @@ def decode(coded: dict[str, bytes | int]) -> np.ndarray:
     alphabet = np.frombuffer(coded["alphabet"], dtype="<u4")
     frequency = np.frombuffer(coded["frequency"], dtype="<u4").astype(np.int64)
     blocks, steps = len(used), min(n, BLOCK_IDS)
-    three = np.frombuffer(coded["payload"], dtype=np.uint8).reshape(-1, 3).astype(np.int64)
+    three = np.frombuffer(coded["payload"], dtype=np.uint8).reshape(-1, 3)
     # each block's digits, then zeros, as deep as the decoder looks ahead
     begin = np.cumsum(used + _AHEAD) - (used + _AHEAD)
-    digits = np.zeros(int((used + _AHEAD).sum()) + 1, dtype=np.int64)
-    digits[np.arange(len(three)) + np.repeat(np.arange(blocks) * _AHEAD, used)] = three[:, 0] | three[:, 1] << 8 | three[:, 2] << 16
-    code = digits[begin] << 32 | digits[begin + 1] << 8 | digits[begin + 2] >> 16
+    digits = np.zeros((int((used + _AHEAD).sum()) + 1, 4), dtype=np.uint8)
+    holds = np.ones(len(digits), dtype=bool)
+    holds[(begin + used)[:, None] + np.arange(_AHEAD)] = holds[-1] = False
+    digits[holds, :3] = three
+    digits = digits.view("<i4").ravel()
+    code = digits[begin].astype(np.int64) << 32 | digits[begin + 1].astype(np.int64) << 8 | digits[begin + 2] >> 16
     later = (digits[:-1] & 0xFFFF) << 8 | digits[1:] >> 16
+    del holds, digits
     at = begin + 2
 
     symbol_at = np.repeat(np.arange(len(alphabet), dtype=np.int32), frequency)
@@ -198,4 +204,4 @@ def decode(coded: dict[str, bytes | int]) -> np.ndarray:
         code[out] = code[out] << 24 | later[at[out]]
         at[out] += 1
         span[out] <<= 24
-    return alphabet[grid.T.ravel()[:n]]
+    return alphabet[np.ascontiguousarray(grid.T).ravel()[:n]]

@@ -50,10 +50,10 @@ def _fingerprints(texts: pa.Array, words: int) -> np.ndarray:
     last = np.minimum(at + words, np.repeat(first[1:], shingles)) - 1
     hashes = np.fromiter((xxh64_intdigest(text[i:j], SEED) for i, j in zip(starts[at].tolist(), ends[last].tolist())),
                          dtype=">u8", count=len(at))
-    sums = np.zeros((len(hashes) + 1, 64), dtype=np.int32)
-    np.cumsum(np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1), axis=0, dtype=np.int32, out=sums[1:])
-    edge = np.concatenate([[0], np.cumsum(shingles)])
-    bits = 2 * (sums[edge[1:]] - sums[edge[:-1]]) > shingles[:, None]
+    edge = np.append(0, np.cumsum(shingles)).tolist()
+    octets = hashes.view(np.uint8).reshape(-1, 8)
+    sums = np.array([np.unpackbits(octets[a:b], axis=1).sum(0, dtype=np.int64) for a, b in zip(edge, edge[1:])]).reshape(-1, 64)
+    bits = 2 * sums > shingles[:, None]
     return np.packbits(bits, axis=1).view(">u8").ravel().astype(np.uint64).view(np.int64)
 
 

@@ -64,12 +64,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int |
                     piece, held, names, lengths, size = piece + 1, [], [], [], 0
         if names:
             yield _piece(part, piece, names, lengths, held)
+        pa.default_memory_pool().release_unused()  # the worker lives on
 
     rows.mapInArrow(run, PIECES).write.parquet(path, compression="uncompressed")
 
 
 def _piece(part: int, piece: int, names: list, lengths: list[int], held: list[np.ndarray]) -> pa.RecordBatch:
-    coded = range_coder.encode(np.concatenate(held))
+    ids = np.concatenate(held)
+    held.clear()
+    coded = range_coder.encode(ids)
     columns = {"part": pa.array([part], pa.int32()), "piece": pa.array([piece], pa.int32()),
                "ids": pa.array([names], pa.list_(pa.int64())), "lengths": pa.array([lengths], pa.list_(pa.int64())),
                "n": pa.array([coded.pop("n")], pa.int64()), **{k: pa.array([v], pa.binary()) for k, v in coded.items()}}
@@ -100,7 +103,7 @@ def read_token_files(spark: SparkSession, path: str, tokens: bool = False) -> Da
             for row in range(batch.num_rows):
                 coded = {name: batch.column(batch.schema.get_field_index(name))[row].as_py()
                          for name in ("n", "alphabet", "frequency", "sizes", "checks", "payload")}
-                ids = range_coder.decode(coded).astype("<u4")
+                ids = range_coder.decode(coded).astype("<u4", copy=False)
                 lengths = np.asarray(batch.column(3)[row].as_py(), dtype=np.int64)
                 ends = np.cumsum(lengths)
                 view, begins = memoryview(ids).cast("B"), ends - lengths

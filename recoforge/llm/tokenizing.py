@@ -28,7 +28,7 @@ _STOP = byte_table(b",.!?;:")
 #: Text that is worth encoding together, as pieces repeat in it.
 SLICE_BYTES = 8 << 20
 #: Pieces remembered by a worker; beyond that it forgets them all and starts anew.
-REMEMBERED = 1 << 20
+REMEMBERED = 1 << 18
 
 
 class PieceEncoder:

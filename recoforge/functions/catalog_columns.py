@@ -34,9 +34,9 @@ FEATURES_TEXT_MAX = 1500
 DESCRIPTION_TEXT_MAX = 2500
 CONTENT_TEXT_MAX = 5000
 
-# Depth up to which nested lists are flattened element by element; deeper
-# lists fall back to their JSON text.
-FLATTEN_DEPTH = 6
+# Depth up to which nested lists are walked element by element; the members of
+# deeper lists are read off their JSON text.
+FLATTEN_DEPTH = 3
 
 _NUMERIC_TYPES = "('TINYINT','SMALLINT','INT','BIGINT','FLOAT','DOUBLE')"
 
@@ -73,15 +73,25 @@ def is_object(rec: str) -> Column:
     return F.expr(f"({rec} IS NOT NULL AND {_vtype(rec)} LIKE 'OBJECT%')")
 
 
+def _scalar_sql(expr: str) -> str:
+    """A scalar as text; numbers that JSON writes with an exponent in plain decimal form."""
+    plain = f"regexp_replace(cast(try_cast(cast({expr} AS double) AS decimal(38,10)) AS string), '[.]?0+$', '')"
+    return f"CASE WHEN {_vtype(expr)} = 'DOUBLE' THEN coalesce({plain}, cast({expr} AS string)) ELSE cast({expr} AS string) END"
+
+
 def _flatten_sql(expr: str, depth: int) -> str:
     if depth == 0:
+        # strings, empty lists and other scalars, in the order of the text
+        members = rf"""regexp_extract_all(to_json({expr}), r'"(?:[^"\\]|\\.)*"|\[\]|[^\[\],"]+', 0)"""
         return (f"CASE WHEN {expr} IS NULL OR is_variant_null({expr}) THEN '' "
-                f"ELSE cast({expr} AS string) END")
+                f"WHEN {_vtype(expr)} LIKE 'ARRAY%' THEN array_join(transform({members}, m -> "
+                f"CASE WHEN m IN ('null', '[]') THEN '' ELSE {_scalar_sql('parse_json(m)')} END), ' ') "
+                f"ELSE {_scalar_sql(expr)} END")
     x = f"x{depth}"
     return (f"CASE WHEN {expr} IS NULL OR is_variant_null({expr}) THEN '' "
             f"WHEN {_vtype(expr)} LIKE 'ARRAY%' THEN array_join(transform("
             f"cast({expr} AS array<variant>), {x} -> {_flatten_sql(x, depth - 1)}), ' ') "
-            f"ELSE cast({expr} AS string) END")
+            f"ELSE {_scalar_sql(expr)} END")
 
 
 def flatten_text(rec: str, name: str) -> Column:

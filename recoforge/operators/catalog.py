@@ -37,7 +37,7 @@ def clean_records(winners: DataFrame) -> DataFrame:
 
 def with_pos(catalog: DataFrame) -> DataFrame:
     """Add ``pos``: 1-based rank of the record in the catalogue ordered by id."""
-    return global_row_number(catalog, [F.col("id").asc()], "pos", reuse_input=True)
+    return catalog.join(global_row_number(catalog.select("id"), [F.col("id").asc()], "pos"), "id")
 
 
 def buckets(catalog: DataFrame, min_bucket: int = MIN_BUCKET) -> DataFrame:
@@ -79,8 +79,8 @@ def category_index(folded: DataFrame) -> DataFrame:
 
 
 def search_terms(q: str | None) -> list[str]:
-    """Query words: lower-cased, split on white space, empty pieces dropped."""
-    return [t for t in (q or "").lower().split() if t]
+    """Query words: lower-cased pieces between white space; none for a missing query."""
+    return q.lower().split() if q else []
 
 
 def haystack(title: Column, store: Column) -> Column:
@@ -95,8 +95,8 @@ def match_all_terms(hay: Column, terms: list[str]) -> Column:
     return cond
 
 
-def sort_keys(sort: str) -> list[Column]:
-    """Order columns for a storefront sort; ties always fall back to pos."""
+def sort_keys(sort: str, last: str = "pos") -> list[Column]:
+    """Order columns for a storefront sort; ties fall back to ``last`` (pos, or id, which gives the same order)."""
     pop = F.coalesce(F.col("rating_number"), F.lit(0))
     if sort == "popular":
         keys = [pop.desc()]
@@ -110,4 +110,4 @@ def sort_keys(sort: str) -> list[Column]:
         keys = [F.lower(F.coalesce(F.col("title"), F.lit(""))).asc()]
     else:
         raise ValueError(f"unknown sort order {sort!r}; expected one of {', '.join(SORT_ORDERS)}")
-    return keys + [F.col("pos").asc()]
+    return keys + [F.col(last).asc()]

@@ -2,9 +2,9 @@
 
 A rank over a whole table must not funnel every row through one task, which an
 ordered window without ``partitionBy`` does. ``global_row_number`` instead
-range-partitions the rows by the order, numbers rows inside each partition and
-adds the number of rows of all earlier partitions (a table with one row per
-partition).
+range-partitions the rows by the order, stores them, numbers rows inside each
+partition and adds the number of rows of all earlier partitions (a table with
+one row per partition).
 """
 
 from __future__ import annotations
@@ -25,17 +25,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def global_row_number(df: DataFrame, order: list[Column], name: str = "rank",
-                      reuse_input: bool = False) -> DataFrame:
+def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Add a dense 1..n position under ``order`` (which must be a total order).
 
-    The input is read three times (range bounds, partition sizes, numbering);
-    pass ``reuse_input=True`` to checkpoint an expensive input first.
+    The ordered rows are stored once together with the number of their
+    partition, and both counting and numbering read that copy: partition
+    borders differ from one run of a range partitioning to the next. Pass only
+    the columns that are needed.
     """
-    if reuse_input:
-        df = materialize(df)
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = ordered.withColumn("_part", F.spark_partition_id())
+    tagged = materialize(ordered.withColumn("_part", F.spark_partition_id()))
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))

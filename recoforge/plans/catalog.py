@@ -7,6 +7,8 @@ that decide what a response looks like.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -166,12 +168,6 @@ def search_in_category(spark: SparkSession, data_dir: str, q: str = "wireless",
 SUGGEST_ROWS = 6
 
 
-def with_total(df: DataFrame, name: str = "total") -> DataFrame:
-    """Attach the row count of ``df`` to every row (one-row aggregate, broadcast)."""
-    total = df.agg(F.count(F.lit(1)).cast("bigint").alias(name))
-    return df.join(F.broadcast(total), how="cross")
-
-
 def search_suggest(spark: SparkSession, data_dir: str, q: str = "charger") -> DataFrame:
     """Six most popular matches and the true match count; a query shorter than
     two characters after trimming gives no rows."""
@@ -200,6 +196,10 @@ def catalog_sort_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("id", "pos", "pos_popular", "pos_rating", "pos_price_asc", "pos_price_desc", "pos_title")
 
 
+#: Pages that end within so many rows come from a top-k; later ones need the whole order.
+TOP_ROWS = 10_000
+
+
 def catalog_page(spark: SparkSession, data_dir: str, q: str = "", slug: str | None = None,
                  sort: str = "popular", page: int = 1, per_page: int = cat.DEFAULT_PER_PAGE,
                  min_bucket: int = cat.MIN_BUCKET) -> DataFrame:
@@ -210,17 +210,26 @@ def catalog_page(spark: SparkSession, data_dir: str, q: str = "", slug: str | No
         raise ValueError(f"per_page must be within 1..{cat.MAX_PER_PAGE}")
     if page < 1:
         raise ValueError("page must be >= 1")
-    c = _catalog_positions(spark, data_dir, min_bucket)
-    m = _matches(c, q, slug)
-    ranked = global_row_number(m, cat.sort_keys(sort), "rank")
-    ranked = with_total(ranked)
-    pages = F.ceil(F.col("total") / F.lit(per_page))
-    used = F.least(F.greatest(F.lit(page), F.lit(1)), F.greatest(pages, F.lit(1)))
-    out = ranked.withColumn("pages", pages.cast("bigint")).withColumn("page", used.cast("bigint"))
-    lo = (F.col("page") - 1) * per_page + 1
-    hi = F.col("page") * per_page
-    return out.where((F.col("rank") >= lo) & (F.col("rank") <= hi)).select(
-        "id", "title", "price", "rank", F.col("total").cast("bigint"), "pages", "page")
+    c = load_catalog(spark, data_dir)
+    if slug is not None:
+        folded = cat.buckets(c, min_bucket)
+        if not slug_exists(folded, slug):
+            logging.getLogger(__name__).warning("category %r not found", slug)
+        c = c.join(folded.select("id", "slug"), "id")
+    m = _matches(c, q, slug).select("id", "title", "price", "rating_number", "average_rating")
+    total = m.count()
+    pages = -(-total // per_page)
+    page = min(page, max(pages, 1))
+    keys = cat.sort_keys(sort, "id")
+    if page * per_page <= TOP_ROWS:
+        # a distributed top-k; only its rows are numbered in one task
+        ranked = m.orderBy(*keys).limit(page * per_page)
+        ranked = ranked.withColumn("rank", F.row_number().over(Window.orderBy(*keys)).cast("bigint"))
+    else:
+        ranked = global_row_number(m, keys, "rank")
+    return ranked.where(F.col("rank").between((page - 1) * per_page + 1, page * per_page)).select(
+        "id", "title", "price", "rank", F.lit(total).cast("bigint").alias("total"),
+        F.lit(pages).cast("bigint").alias("pages"), F.lit(page).cast("bigint").alias("page"))
 
 
 # ---------------------------------------------------------------- product page

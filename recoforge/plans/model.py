@@ -7,6 +7,7 @@ fields are shown, the metadata lines.
 
 from __future__ import annotations
 
+import logging
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from recoforge.operators import scoring as sc
 from recoforge.operators.catalog import buckets, category_index
-from recoforge.operators.ranking import top_k_per_group
+from recoforge.operators.ranking import materialize, top_k_per_group
 from recoforge.plans.catalog import load_catalog, meta_dedup_first
 from recoforge.sources.model import FORMAT_VERSION, read_model
 from recoforge.sources.tables import read_ratings
@@ -197,11 +198,15 @@ def _history_top(ctx: ModelContext, history_n: int, users: DataFrame | None = No
 
 def recommend_products(spark: SparkSession, data_dir: str, user_id: str | None = None, top_n: int = TOP_N,
                        alpha: float | None = None, history_n: int = HISTORY_N) -> DataFrame:
-    """Recommendation response for one shopper: picks, history and product fields."""
+    """Recommendation response for one shopper: picks, history and product fields.
+
+    A stored model that fails a check is refused.
+    """
     if not 1 <= top_n <= 100:
         raise ValueError("top_n must be within 1..100")
     if not 0 <= history_n <= 50:
         raise ValueError("history_n must be within 0..50")
+    require_valid_model(spark, data_dir)
     ctx = ModelContext(spark, data_dir)
     a = _alpha(ctx, alpha)
     if user_id is None:
@@ -244,8 +249,12 @@ def explain_recommendation(spark: SparkSession, data_dir: str, top_n: int = TOP_
 # ---------------------------------------------------------------- evaluation
 
 
-def _metrics(picks: DataFrame, truth: DataFrame, users: DataFrame, k: int, group: list) -> DataFrame:
-    """Per-user hit, recall, ndcg averaged over ``users`` (one row per group key)."""
+def _metrics(picks: DataFrame, truth: DataFrame, users: DataFrame, k: int, variants: list[str] | None = None) -> DataFrame:
+    """Per-user hit, recall, ndcg averaged over ``users``: one row, or one for each of the named variants.
+
+    Without users, a named variant has a row of zeros.
+    """
+    group = ["variant"] if variants else []
     sizes = truth.groupBy("user_id").agg(F.count(F.lit(1)).alias("t"))
     hit_rows = picks.join(truth, ["user_id", "parent_asin"])
     per_user = hit_rows.groupBy("user_id", *group).agg(
@@ -253,17 +262,18 @@ def _metrics(picks: DataFrame, truth: DataFrame, users: DataFrame, k: int, group
     idcg = F.aggregate(F.sequence(F.lit(1), F.least(F.col("t"), F.lit(k)).cast("int")), F.lit(0.0),
                        lambda acc, r: acc + 1.0 / F.log2(r.cast("double") + 1.0))
     base = users.join(sizes, "user_id")
-    if group:
-        grid = picks.select(*group).distinct()
+    if variants:
+        grid = users.sparkSession.createDataFrame([(v,) for v in variants], "variant string")
         base = base.join(F.broadcast(grid), how="cross")
     per = base.join(per_user, ["user_id", *group], "left").select(
         "user_id", *group,
         F.when(F.coalesce("hits", F.lit(0)) > 0, 1.0).otherwise(0.0).alias("hit"),
         (F.coalesce("hits", F.lit(0)) / F.col("t")).alias("recall"),
         (F.coalesce("dcg", F.lit(0.0)) / idcg).alias("ndcg"))
-    return per.groupBy(*group).agg(
+    found = per.groupBy(*group).agg(
         F.count(F.lit(1)).alias("users_evaluated"), F.avg("hit").alias("hit_rate_at_k"),
         F.avg("recall").alias("recall_at_k"), F.avg("ndcg").alias("ndcg_at_k"))
+    return grid.join(found, "variant", "left").na.fill(0) if variants else found
 
 
 def _eval_users(ctx: ModelContext, truth: DataFrame) -> DataFrame:
@@ -276,7 +286,7 @@ def ranking_metrics(spark: SparkSession, data_dir: str, k: int = TOP_N, alpha: f
     truth = ctx.truth("test")
     users = _eval_users(ctx, truth)
     picks = _recommend(ctx, _alpha(ctx, alpha), k, users)
-    m = _metrics(picks, truth, users, k, [])
+    m = _metrics(picks, truth, users, k)
     empty = spark.createDataFrame([(0,)], "z int")
     return empty.join(m, how="left").select(
         F.coalesce("users_evaluated", F.lit(0)).cast("bigint").alias("users_evaluated"),
@@ -287,6 +297,7 @@ def ranking_metrics(spark: SparkSession, data_dir: str, k: int = TOP_N, alpha: f
 
 
 BASELINES = (("popularity", "popularity"), ("pure_collaborative", "preference"), ("pure_content", "content"))
+METHODS = ["hybrid", *(name for name, _ in BASELINES)]
 
 
 def _baseline_picks(ctx: ModelContext, users: DataFrame, alpha: float, k: int) -> DataFrame:
@@ -295,14 +306,19 @@ def _baseline_picks(ctx: ModelContext, users: DataFrame, alpha: float, k: int) -
 
 
 def baseline_hit_rates(spark: SparkSession, data_dir: str, k: int = TOP_N, alpha: float | None = None) -> DataFrame:
-    """Hit rate at k of popularity, pure collaborative, pure content and hybrid rankings."""
+    """Hit rate at k of popularity, pure collaborative, pure content and hybrid rankings.
+
+    Logs an error if the hybrid does not beat popularity.
+    """
     ctx = ModelContext(spark, data_dir)
     truth = ctx.truth("test")
     users = _eval_users(ctx, truth)
     picks = _baseline_picks(ctx, users, _alpha(ctx, alpha), k)
-    m = _metrics(picks, truth, users, k, ["variant"])
-    return m.select(F.col("variant").alias("method"), F.col("users_evaluated").alias("users"),
-                    F.col("hit_rate_at_k").alias("hit_rate"))
+    rates = _metrics(picks, truth, users, k, METHODS).select("variant", "users_evaluated", "hit_rate_at_k").collect()
+    by = {r["variant"]: r["hit_rate_at_k"] for r in rates}
+    if by["hybrid"] <= by["popularity"]:
+        logging.getLogger(__name__).error("hybrid hit rate %.5f does not beat popularity %.5f", by["hybrid"], by["popularity"])
+    return spark.createDataFrame(rates, "method string, users bigint, hit_rate double")
 
 
 def random_baseline(spark: SparkSession, data_dir: str, k: int = TOP_N, seed: int = 42) -> DataFrame:
@@ -321,8 +337,8 @@ def random_baseline(spark: SparkSession, data_dir: str, k: int = TOP_N, seed: in
     t = F.coalesce("t", F.lit(0))
     # P(no hit) = C(E - t, k) / C(E, k) = prod_{j<k} (E - t - j) / (E - j)
     miss = F.aggregate(F.sequence(F.lit(0), F.lit(k - 1)), F.lit(1.0),
-                       lambda acc, j: acc * F.greatest(e - t - j, F.lit(0)).cast("double")
-                       / F.greatest(e - j, F.lit(1)).cast("double"))
+                       lambda acc, j: acc * F.when(j >= e, 1.0).otherwise(  # nothing is left to draw
+                           F.greatest(e - t - j, F.lit(0)).cast("double") / (e - j)))
     per = (users.join(rated, "user_id", "left").join(outside, "user_id", "left").join(hit, "user_id", "left")
            .select(F.coalesce("hit", F.lit(0.0)).alias("hit"), (1.0 - miss).alias("p")))
     return per.agg(F.count(F.lit(1)).alias("users"), F.coalesce(F.avg("hit"), F.lit(0.0)).alias("hit_rate"),
@@ -339,7 +355,7 @@ def tune_alpha(spark: SparkSession, data_dir: str, k: int = TOP_N, alphas: tuple
     users = _eval_users(ctx, truth)
     variants = [sc.Variant(str(i), "hybrid", a, k) for i, a in enumerate(alphas)]
     picks = sc.rank_items(ctx.features(users), ctx.item_side(), variants, ctx.mu)
-    m = _metrics(picks, truth, users, k, ["variant"]).select(
+    m = _metrics(picks, truth, users, k, [v.name for v in variants]).select(
         F.col("variant").cast("int").alias("i"), "ndcg_at_k", "recall_at_k")
     pairs = read_ratings(spark, data_dir, "valid").select("user_id", "parent_asin", F.col("rating").alias("actual"))
     s = _pair_signals(ctx, pairs).select("actual", sc.clip_rating(F.col("rating_score")).alias("cf"),
@@ -686,13 +702,12 @@ def evaluate_model(spark: SparkSession, data_dir: str, k: int = TOP_N, alpha: fl
 
     The hybrid and the three baselines are ranked in one pass over the users.
     """
-    import logging
     ctx = ModelContext(spark, data_dir)
     a = _alpha(ctx, alpha)
     truth = ctx.truth("test")
     users = _eval_users(ctx, truth)
     picks = _baseline_picks(ctx, users, a, k)
-    m = _metrics(picks, truth, users, k, ["variant"])
+    m = materialize(_metrics(picks, truth, users, k, METHODS))
     wide = m.groupBy().pivot("variant", ["hybrid", "popularity", "pure_collaborative", "pure_content"]).agg(
         F.first("hit_rate_at_k"))
     hyb = m.where(F.col("variant") == "hybrid").drop("variant")
@@ -705,14 +720,12 @@ def evaluate_model(spark: SparkSession, data_dir: str, k: int = TOP_N, alpha: fl
                    "hit_rate_at_k", "popularity", "pure_collaborative", "pure_content", "hybrid",
                    "preference_std_mean", "content_std_mean", "item_bias_std", "content_identical",
                    (F.col("hybrid") <= F.col("popularity")).alias("fail_vs_popularity")))
-    logging.getLogger(__name__).debug("evaluation plan built for alpha=%s", a)
     return out
 
 
 def write_evaluation(spark: SparkSession, data_dir: str, out_path: str, sweep: bool = False) -> dict:
     """Run the evaluation, log gate failures and write the report as one JSON document."""
     import json
-    import logging
     log = logging.getLogger(__name__)
     report = evaluate_model(spark, data_dir).collect()[0].asDict()
     if sweep:
@@ -731,7 +744,6 @@ def write_evaluation(spark: SparkSession, data_dir: str, out_path: str, sweep: b
 
 def main(argv: list[str] | None = None) -> None:
     import argparse
-    import logging
     parser = argparse.ArgumentParser(description="Evaluate a stored model bundle.")
     parser.add_argument("--data", required=True, help="folder with the rating tables and the model bundle")
     parser.add_argument("--out", required=True, help="path of the JSON report")

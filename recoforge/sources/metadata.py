@@ -8,7 +8,7 @@ unusable lines never claim their product, so a later usable line can still win.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recoforge.functions.catalog_columns import is_object, string_field, ws_strip
@@ -16,13 +16,25 @@ from recoforge.functions.catalog_columns import is_object, string_field, ws_stri
 REJECT_REASONS = ("broken", "not_object", "no_id", "blank_title", "duplicate")
 
 
+def parse_line(lines: DataFrame) -> Column:
+    """The column ``line`` as VARIANT, or null if it is not exactly one JSON value.
+
+    The parser stops after the first value. Text behind it cannot both continue
+    a list and, after a key, an object, so the line is parsed inside each. Of
+    repeated keys the last counts, in every session.
+    """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return F.expr("""CASE WHEN try_parse_json(concat('[', line, ']')) IS NOT NULL
+                     THEN variant_get(try_parse_json(concat('{"v":', line, '}')), '$.v', 'variant') END""")
+
+
 def parse_lines(meta_lines: DataFrame) -> DataFrame:
     """Parse each line once: adds ``rec`` (VARIANT), ``parent_asin`` (when a
     string) and ``reason`` (first failed usability check, NULL when usable)."""
     # The parsed value comes out of a one-element generator: filters on it are
     # then evaluated above the parse instead of being pushed below it with the
     # parse repeated inside every condition.
-    parsed = meta_lines.select("line_no", "line", F.explode(F.array(F.expr("try_parse_json(line)"))).alias("rec"))
+    parsed = meta_lines.select("line_no", "line", F.explode(F.array(parse_line(meta_lines))).alias("rec"))
     pa = string_field("rec", "parent_asin")
     title = string_field("rec", "title")
     reason = (F.when(F.col("rec").isNull(), F.lit("broken"))

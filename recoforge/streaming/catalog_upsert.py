@@ -29,7 +29,7 @@ def _batch_writer(candidates: str, rejects: str):
         parsed = meta.parse_lines(batch).withColumn("batch_id", F.lit(int(batch_id)))
         parsed.persist()
         try:
-            (parsed.where(F.col("reason").isNotNull()).select("line_no", "parent_asin", "reason", "batch_id")
+            (meta.rejected_lines(parsed).withColumn("batch_id", F.lit(int(batch_id)))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
              .parquet(rejects))
             best = (parsed.where(F.col("reason").isNull()).groupBy("parent_asin", "batch_id")
@@ -48,10 +48,18 @@ def current_catalog(spark: SparkSession, candidates: str) -> DataFrame:
     log = spark.read.parquet(candidates)
     winners = log.groupBy("parent_asin").agg(F.min(F.struct("line_no", "line")).alias("w")).select(
         "parent_asin", F.col("w.line_no").alias("line_no"), F.col("w.line").alias("line"))
-    parsed = winners.select("parent_asin", "line_no", F.expr("try_parse_json(line)").alias("rec"))
+    parsed = winners.select("parent_asin", "line_no", meta.parse_line(winners).alias("rec"))
     return clean_records(parsed).select("id", "line_no", *[c for c in CATALOG_COLUMNS if c != "id"])
 
 
+def current_rejects(spark: SparkSession, candidates: str, rejects: str) -> DataFrame:
+    """Every line that is not a product's current one, with the reason; later batches can make a line a duplicate."""
+    log = spark.read.parquet(candidates).select("line_no", "parent_asin")
+    current = log.groupBy("parent_asin").agg(F.min("line_no").alias("line_no"))
+    beaten = log.join(current, ["parent_asin", "line_no"], "left_anti").select("line_no", "parent_asin", F.lit("duplicate").alias("reason"))
+    return spark.read.parquet(rejects).select("line_no", "parent_asin", "reason").union(beaten)
+
+
 def run(spark: SparkSession, source: str, root: str, max_files: int | None = None) -> DataFrame:
     candidates = os.path.join(root, "candidates")
     rejects = os.path.join(root, "rejects")

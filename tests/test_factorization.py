@@ -16,36 +16,24 @@ def _factors(frame, kind):
     return {r.id: np.asarray(r.factors, dtype=float) for r in frame[frame["kind"] == kind].itertuples()}
 
 
-def test_als_scores_own_block_higher(spark):
-    # made-up ratings: two disjoint blocks of 10 users x 10 items, every in-block cell rated 5
-    pairs = [(u, i, 5.0) for u in range(20) for i in (range(0, 10) if u < 10 else range(10, 20))]
-    f = fit_als(_cells(spark, pairs), rank=8, iterations=12, reg=0.05).toPandas()
-    users, items = _factors(f, "user"), _factors(f, "item")
-    v = np.stack([items[f"i{i:02d}"] for i in range(20)])
-    for u in range(20):
-        s = users[f"u{u:02d}"] @ v.T
-        own, other = (s[:10], s[10:]) if u < 10 else (s[10:], s[:10])
-        assert own.mean() > other.mean()
-    assert not np.allclose(users["u00"] @ v.T, users["u19"] @ v.T)
-
-
-def test_als_top_unrated_items_stay_in_block(spark):
-    # made-up ratings: users 0-9 rate 8 of items 0-19, users 10-19 rate 8 of items 20-39
-    rng = np.random.default_rng(7)
-    pairs = []
-    for u in range(20):
-        block = range(0, 20) if u < 10 else range(20, 40)
-        pairs += [(u, i, 5.0) for i in rng.choice(list(block), size=8, replace=False)]
-    f = fit_als(_cells(spark, pairs), rank=2, iterations=12, reg=0.05).toPandas()
-    assert np.isfinite(np.stack(f["factors"].to_numpy())).all()
-    users, items = _factors(f, "user"), _factors(f, "item")
-    rated = {}
-    for u, i, _ in pairs:
-        rated.setdefault(f"u{u:02d}", set()).add(f"i{i:02d}")
-    for u, x in users.items():
-        cand = sorted(((i, float(x @ v)) for i, v in items.items() if i not in rated[u]), key=lambda t: -t[1])
-        in_block = [(int(i[1:]) < 20) == (int(u[1:]) < 10) for i, _ in cand[:10]]
-        assert np.mean(in_block) >= 0.9
+def test_als_solves_each_row_exactly(spark, monkeypatch):
+    """After the last half-step, item vectors minimise the loss given the user vectors; split rows too."""
+    from recoforge.operators import als
+    monkeypatch.setattr(als, "CELLS_PER_PART", 7)
+    rng = np.random.default_rng(3)
+    ratings = {(u, i): float(rng.integers(1, 6)) for u in range(30) for i in {0, *rng.choice(12, 4).tolist()}}
+    users, items = als.fit(_cells(spark, [(u, i, r) for (u, i), r in ratings.items()]), 5, 3, 0.1, 40.0, 5.0, 1)
+    x = {r.id: np.array(r.f) for r in users.collect()}
+    y = {r.id: np.array(r.f) for r in items.collect()}
+    assert len(x) == 30 and len(y) == len({i for _, i in ratings})
+    for item, found in y.items():
+        left, right = 0.1 * np.eye(5), np.zeros(5)
+        for user, vector in x.items():
+            value = ratings.get((int(user[1:]), int(item[1:])))
+            weight = 1 if value is None else 1 + 40 * value / 5
+            left += weight * np.outer(vector, vector)
+            right += weight * vector * (value is not None)
+        assert np.allclose(left @ found, right, atol=1e-6)
 
 
 def test_als_objective_below_zero_factors(spark):

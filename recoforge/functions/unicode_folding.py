@@ -39,12 +39,6 @@ def ascii_fold(s: pd.Series) -> pd.Series:
     return s.map(_ascii_fold_one, na_action="ignore")
 
 
-@pandas_udf(T.StringType())
-def strip_accents(s: pd.Series) -> pd.Series:
-    """NFKD, then drop combining marks (accents); other characters stay."""
-    return s.map(_strip_marks_one, na_action="ignore")
-
-
 def slugify(name: Column) -> Column:
     """URL-safe slug: NFKD, ASCII only, lower case, runs of characters other
     than a-z and 0-9 become one '-', '-' trimmed from both ends, '' -> 'other'."""

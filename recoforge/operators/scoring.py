@@ -18,22 +18,22 @@ materialised:
               d = content - mu over the hits, mean = mu + sum(d) / N and
               variance = sum(d^2) / N - (sum(d) / N)^2.
 
-Top-N per user needs every item's preference, so users are scored in
-Arrow batches against item factor blocks: each block is a broadcast of a
-size-checked slice of the items (sorted by id), each task multiplies a user
-batch by the block, applies the history mask and keeps an exact per-user
-top-n; blocks then merge with a group-limited window.
+Top-N per user needs every item's preference. Users are dealt into buckets and
+items into blocks, both of bounded size; each bucket meets each block in one
+task, which multiplies their vectors, applies the history mask and keeps an
+exact top-n per user. The lists of several blocks then merge with a
+group-limited window. Item vectors never pass through the driver.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,8 +47,9 @@ RATING_MAX = 5.0
 # Fallback content prediction of the older predictor when nothing is known.
 NEUTRAL_RATING = 3.0
 
-# Largest item block shipped to every task, in bytes of float64 factor data.
-MAX_BLOCK_BYTES = 256 << 20
+# Items and users that meet in one task, about.
+ITEMS_PER_BLOCK = 20_000
+USERS_PER_BUCKET = 4_000
 # Upper bound on user x item cells held in memory by one task at a time.
 CELLS_PER_CHUNK = 4_000_000
 
@@ -92,23 +93,31 @@ def content_from_hits(hits: DataFrame, mu: float) -> DataFrame:
 
 @dataclass
 class ItemBlock:
-    """A contiguous slice of the id-sorted model items, shipped to tasks."""
-    start: int
-    ids: list
+    """The items of one block, sorted by id, as arrays inside a task."""
+    ids: np.ndarray
     als: np.ndarray
     fac: np.ndarray
     bias: np.ndarray
     popularity: np.ndarray
     rows: np.ndarray
+    hashes: np.ndarray
+
+    @classmethod
+    def of(cls, items: pd.DataFrame) -> ItemBlock:
+        items = items.sort_values("parent_asin")
+        numbers = [items[c].to_numpy(np.float64) for c in ("bias", "popularity", "rows")]
+        return cls(items["parent_asin"].to_numpy(), *(np.vstack(items[c]).astype(np.float64) for c in ("als_factors", "factors")),
+                   *numbers, pd.util.hash_array(items["parent_asin"].to_numpy(dtype=object)))
 
 
 @dataclass
 class ItemSide:
+    """Moments of the item vectors, the sizes of both sides, and the items with their popularity."""
     n_items: int
-    k: int
+    n_users: int
     vbar: np.ndarray
     cov: np.ndarray
-    blocks: list = field(default_factory=list)
+    items: DataFrame | None = None
 
 
 def _moment_partials(batches):
@@ -150,52 +159,19 @@ def item_moments(items: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
     return n, vbar, cov
 
 
-def item_side(model: ModelBundle, popularity: DataFrame, train_rows: DataFrame | None = None,
-              max_block_bytes: int = MAX_BLOCK_BYTES) -> ItemSide:
-    """Collect the id-sorted item factors in size-checked blocks plus the moments.
+def item_side(model: ModelBundle, popularity: DataFrame, train_rows: DataFrame | None = None) -> ItemSide:
+    """Moments and items for ranking.
 
     ``popularity``: (parent_asin, popularity) for every model item.
     ``train_rows``: (parent_asin, rows) training row counts, used by the
     popular/long-tail mix; missing products count 0.
     """
     n, vbar, cov = item_moments(model.items)
-    k = int(vbar.shape[0])
-    side = ItemSide(n_items=n, k=k, vbar=vbar, cov=cov)
-    if n == 0:
-        return side
-    bytes_per_item = 8 * (2 * k + 3) + 64
-    per_block = max(1, max_block_bytes // bytes_per_item)
     items = model.items.join(popularity, "parent_asin", "left")
-    if train_rows is not None:
-        items = items.join(train_rows, "parent_asin", "left")
-    else:
-        items = items.withColumn("rows", F.lit(0))
-    items = items.select("parent_asin", "als_factors", "factors", "bias",
-                         F.coalesce("popularity", F.lit(0)).alias("popularity"),
+    items = items.join(train_rows, "parent_asin", "left") if train_rows is not None else items.withColumn("rows", F.lit(0))
+    items = items.select("parent_asin", "als_factors", "factors", "bias", F.coalesce("popularity", F.lit(0)).alias("popularity"),
                          F.coalesce("rows", F.lit(0)).alias("rows"))
-    n_blocks = math.ceil(n / per_block)
-    if n_blocks == 1:
-        frames = [items.orderBy("parent_asin").toPandas()]
-    else:
-        # Block boundaries from the id order; each block is collected on its own.
-        ranked = items.withColumn("_b", F.least(F.lit(n_blocks - 1), F.floor(
-            F.percent_rank().over(Window.orderBy("parent_asin")) * n_blocks)))
-        frames = [ranked.where(F.col("_b") == b).orderBy("parent_asin").drop("_b").toPandas()
-                  for b in range(n_blocks)]
-    start = 0
-    for pdf in frames:
-        m = len(pdf)
-        if m == 0:
-            continue
-        side.blocks.append(ItemBlock(
-            start=start, ids=pdf["parent_asin"].tolist(),
-            als=np.stack(pdf["als_factors"].to_numpy()).astype(np.float64),
-            fac=np.stack(pdf["factors"].to_numpy()).astype(np.float64),
-            bias=pdf["bias"].to_numpy(np.float64),
-            popularity=pdf["popularity"].to_numpy(np.float64),
-            rows=pdf["rows"].to_numpy(np.float64)))
-        start += m
-    return side
+    return ItemSide(n, model.users.count(), vbar, cov, items)
 
 
 # ---------------------------------------------------------------- user side
@@ -292,6 +268,14 @@ def _user_seed(user_id: str) -> int:
     return int.from_bytes(hashlib.blake2b(user_id.encode("utf-8"), digest_size=8).digest(), "big")
 
 
+def _uniform(hashes: np.ndarray, seed: int) -> np.ndarray:
+    """Numbers in [0, 1) from 64-bit hashes and a seed."""
+    x = (hashes ^ np.uint64(seed)) * np.uint64(0xBF58476D1CE4E5B9)
+    x ^= x >> np.uint64(31)
+    x *= np.uint64(0x94D049BB133111EB)
+    return (x >> np.uint64(11)) * 2.0 ** -53
+
+
 def _top(score: np.ndarray, n: int, order_idx: np.ndarray) -> np.ndarray:
     """Indices of the n best finite scores, score descending then position ascending."""
     ok = np.flatnonzero(np.isfinite(score))
@@ -308,7 +292,7 @@ def _score_chunk(pdf: pd.DataFrame, block: ItemBlock, side: ItemSide, variants:
                  index: dict) -> list:
     out = []
     m = len(block.ids)
-    ids = np.asarray(block.ids, dtype=object)
+    ids = block.ids
     pos = np.arange(m)
     u_als = np.stack(pdf["als_factors"].to_numpy()).astype(np.float64)
     pref = u_als @ block.als.T
@@ -326,16 +310,15 @@ def _score_chunk(pdf: pd.DataFrame, block: ItemBlock, side: ItemSide, variants:
         user = pdf["user_id"].iat[r]
         hist = pdf["hist"].iat[r]
         hits = pdf["hits"].iat[r]
-        h_idx = np.array([index[h["parent_asin"]] - block.start for h in hist
-                          if block.start <= index.get(h["parent_asin"], -1) < block.start + m], dtype=np.int64)
+        h_idx = np.array([index[h["parent_asin"]] for h in hist if h["parent_asin"] in index], dtype=np.int64)
         h_val = np.array([h["value"] for h in hist], dtype=np.float64)
         rated = len(hist)
         content = np.full(m, mu)
         num = np.zeros(m)
         den = np.zeros(m)
         for h in hits:
-            j = index.get(h["parent_asin"], -1) - block.start
-            if 0 <= j < m:
+            j = index.get(h["parent_asin"])
+            if j is not None:
                 content[j] = h["content"]
                 num[j] = h["num"]
                 den[j] = h["den"]
@@ -362,8 +345,8 @@ def _score_chunk(pdf: pd.DataFrame, block: ItemBlock, side: ItemSide, variants:
             elif v.kind == "popularity":
                 score = block.popularity.copy()
             elif v.kind == "random":
-                rng = np.random.default_rng([v.seed, _user_seed(user), block.start])
-                score = -rng.random(m)
+                # a number for each user and item, however items are dealt
+                score = _uniform(block.hashes, _user_seed(user) ^ v.seed)
             elif v.kind == "longtail":
                 cf = np.clip(rating[r], RATING_MIN, RATING_MAX)
                 if rated == 0:
@@ -395,43 +378,35 @@ def rank_items(features: DataFrame, side: ItemSide, variants: list, mu: float) -
     by item id ascending. For 'longtail' variants, rows carry a segment and
     per-segment ranks; ``longtail_mix`` assembles the quotas.
     """
-    spark = features.sparkSession
-    results = []
-    side_meta = ItemSide(n_items=side.n_items, k=side.k, vbar=side.vbar, cov=side.cov)
-    for block in side.blocks:
-        # Plain containers only: broadcast values are unpickled without this package.
-        bblock = spark.sparkContext.broadcast(dict(vars(block)))
-        index = {pid: block.start + i for i, pid in enumerate(block.ids)}
-        bindex = spark.sparkContext.broadcast(index)
-        chunk_rows = max(1, CELLS_PER_CHUNK // max(1, len(block.ids)))
-
-        def run(batches, bblock=bblock, bindex=bindex, chunk_rows=chunk_rows, side_meta=side_meta):
-            blk = ItemBlock(**bblock.value)
-            idx = bindex.value
-            for pdf in batches:
-                for s in range(0, len(pdf), chunk_rows):
-                    rows = _score_chunk(pdf.iloc[s:s + chunk_rows], blk, side_meta, variants, mu, idx)
-                    if rows:
-                        yield pd.DataFrame(rows, columns=OUT_SCHEMA.fieldNames())
-        results.append(features.mapInPandas(run, OUT_SCHEMA))
-    if not results:
-        return spark.createDataFrame([], OUT_SCHEMA)
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    if len(results) > 1:
+    if not side.n_items:
+        return features.sparkSession.createDataFrame([], OUT_SCHEMA)
+    n_blocks = math.ceil(side.n_items / ITEMS_PER_BLOCK)
+    n_buckets = max(8, math.ceil(side.n_users / USERS_PER_BUCKET))
+    moments = ItemSide(side.n_items, side.n_users, side.vbar, side.cov)
+
+    def meet(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
+        rows = []
+        if len(users) and len(items):
+            block = ItemBlock.of(items)
+            index = {item: i for i, item in enumerate(block.ids)}
+            step = max(1, CELLS_PER_CHUNK // len(block.ids))
+            for at in range(0, len(users), step):
+                rows += _score_chunk(users.iloc[at:at + step], block, moments, variants, mu, index)
+        return pd.DataFrame(rows, columns=OUT_SCHEMA.fieldNames())
+
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    deal = lambda column, n: F.pmod(F.xxhash64(column), F.lit(n)).cast("int")
+    users = features.withColumn("_bucket", deal("user_id", n_buckets)).withColumn("_block", every(n_blocks))
+    items = side.items.withColumn("_block", deal("parent_asin", n_blocks)).withColumn("_bucket", every(n_buckets))
+    out = users.groupBy("_bucket", "_block").cogroup(items.groupBy("_bucket", "_block")).applyInPandas(meet, OUT_SCHEMA)
+    if n_blocks > 1:
         # Merge per-block partial top-n lists.
-        n_max = max(v.top_n for v in variants)
         out = top_k_per_group(out.drop("rank"), ["user_id", "variant", "segment"],
-                              [F.col("score").desc(), F.col("parent_asin").asc()], n_max)
+                              [F.col("score").desc(), F.col("parent_asin").asc()], max(v.top_n for v in variants))
         out = out.select(*OUT_SCHEMA.fieldNames())
     return out
 
 
-def model_scalars(model: ModelBundle) -> dict:
-    return model.scalars()
-
-
 def popularity_of_items(history: DataFrame, model: ModelBundle) -> DataFrame:
     """Users with a positive summed rating per model item (0 for unrated items)."""
     pos = history.where(F.col("value") > 0).groupBy("parent_asin").agg(F.count(F.lit(1)).alias("popularity"))
@@ -448,6 +423,3 @@ def dot(a: str, b: str):
 def clip_rating(c):
     return F.least(F.greatest(c, F.lit(RATING_MIN)), F.lit(RATING_MAX))
 
-
-def session_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession

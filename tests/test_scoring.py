@@ -86,6 +86,16 @@ def test_recommend_topn_matches_numpy(spark, sf001, expected):
                 assert abs(s - dict(picks).get(b, np.inf)) < 1e-9
 
 
+def test_blocks_do_not_change_any_pick(spark, sf001, monkeypatch):
+    from recoforge.operators import scoring
+    ranked = lambda: [sorted(map(tuple, f(spark, sf001).collect())) for f in (model.recommend_topn, model.random_baseline)]
+    whole = ranked()
+    monkeypatch.setattr(scoring, "ITEMS_PER_BLOCK", 70)
+    parts = ranked()
+    assert [r[:3] for r in parts[0]] == [r[:3] for r in whole[0]]
+    np.testing.assert_allclose(parts[1], whole[1])
+
+
 def test_alpha_one_ranks_by_preference(spark, sf001):
     got = model.recommend_topn(spark, sf001, alpha=1.0).toPandas()
     assert (got["content"].abs() < 1e-12).all()

@@ -27,7 +27,7 @@ _STOP = byte_table(b",.!?;:")
 
 #: Text that is worth encoding together, as pieces repeat in it.
 SLICE_BYTES = 8 << 20
-#: Pieces remembered by a worker; beyond that it forgets them all and starts anew.
+#: Repeated pieces that a worker remembers; others are then looked up in the last slice alone.
 REMEMBERED = 1 << 18
 
 
@@ -40,7 +40,8 @@ class PieceEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._known: dict[str, bytes] = {}   # pieces that occurred again
+        self._recent: dict[str, bytes] = {}  # all pieces of the last slice
 
     def _pieces(self, texts: pa.Array):
         """Ids of the distinct pieces as bytes, the distinct piece of each piece, and each text's first piece."""
@@ -54,17 +55,18 @@ class PieceEncoder:
         ends = np.append(starts, len(data)).astype(np.int64)
         pieces = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(data)])
         pieces = pieces.dictionary_encode()
-        distinct, which, known = pieces.dictionary.to_pylist(), pieces.indices.to_numpy(), self._known
-        if len(known) > REMEMBERED:
-            known.clear()
-        ids = list(map(known.get, distinct))
+        distinct, which = pieces.dictionary.to_pylist(), pieces.indices.to_numpy()
+        known, recent = self._known, self._recent
+        ids = [known.get(x) or recent.get(x) for x in distinct]
         new = [i for i, found in enumerate(ids) if found is None]
         for at in range(0, len(new), 1024):
             some = new[at:at + 1024]
             for i, found in zip(some, self._tokenizer.encode_batch_fast([distinct[i] for i in some], add_special_tokens=False)):
                 ids[i] = array("I", found.ids).tobytes()
-        often = np.bincount(which, minlength=len(ids)) > 1
-        known.update((distinct[i], ids[i]) for i in new if often[i])
+        if len(known) < REMEMBERED:
+            often = np.bincount(which, minlength=len(ids)) > 1
+            known.update((x, found) for x, found, twice in zip(distinct, ids, often.tolist()) if twice or x in recent)
+        self._recent = dict(zip(distinct, ids))
         return ids, which, np.searchsorted(starts, offsets)
 
     def count(self, texts: pa.Array) -> np.ndarray:

@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recoforge.operators import interactions as ops
-from recoforge.operators.ranking import global_row_number
+from recoforge.operators.ranking import global_row_number, materialize, top_k_per_group
 from recoforge.plans.catalog import load_catalog, meta_dedup_first
 from recoforge.functions import catalog_columns as cc
-from recoforge.sources.tables import RATING_SPLITS, read_ratings
+from recoforge.session import scratch_path
+from recoforge.sources.tables import RATING_SPLITS, read_ratings, read_table
 
 log = logging.getLogger(__name__)
 
@@ -193,6 +194,27 @@ def write_dataset(spark: SparkSession, data_dir: str, out_dir: str, rate: float
     return summary
 
 
+def build_rating_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Reduce raw reviews to their 5-core, hold out each user's last two ratings, and write three rating files.
+
+    The newest row of a user is 'test', the one before 'valid'; ties go by
+    product and rating, both descending. Returns the rows as written, with
+    their split. An empty core is an error.
+    """
+    out_dir = out_dir or scratch_path(spark, "rating-files")
+    reviews = ops.drop_null_keys(read_table(spark, data_dir, "reviews").select("review_no", *ops.RATING_COLUMNS))
+    core = ops.kcore(reviews, 5, 5, max_passes=1_000_000)
+    newest = top_k_per_group(core, ["user_id"], [F.col(c).desc() for c in ("timestamp", "parent_asin", "rating", "review_no")], 2)
+    held = newest.select("review_no", F.when(F.col("rank") == 1, "test").otherwise("valid").alias("split"))
+    rows = materialize(core.join(held, "review_no", "left").select(*ops.RATING_COLUMNS, F.coalesce("split", F.lit("train")).alias("split")))
+    if rows.isEmpty():
+        raise ops.EmptyCoreError("no review is in the 5-core")
+    for split in RATING_SPLITS:
+        rows.where(F.col("split") == split).drop("split").write.parquet(os.path.join(out_dir, f"ratings_{split}.parquet"))
+    files = [read_ratings(spark, out_dir, split).withColumn("split", F.lit(split)) for split in RATING_SPLITS]
+    return files[0].union(files[1]).union(files[2])
+
+
 # ---------------------------------------------------------------- profiles and splits
 
 

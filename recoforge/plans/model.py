@@ -8,6 +8,7 @@ fields are shown, the metadata lines.
 from __future__ import annotations
 
 import logging
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,7 +19,8 @@ from recoforge.operators.catalog import buckets, category_index
 from recoforge.operators.ranking import materialize, top_k_per_group
 from recoforge.plans.catalog import load_catalog, meta_dedup_first
 from recoforge.sources.model import FORMAT_VERSION, read_model
-from recoforge.sources.tables import read_ratings
+from recoforge.session import scratch_path
+from recoforge.sources.tables import read_ratings, read_table
 
 TOP_N = 10
 HISTORY_N = 6
@@ -723,6 +725,39 @@ def evaluate_model(spark: SparkSession, data_dir: str, k: int = TOP_N, alpha: fl
     return out
 
 
+def release_model(spark: SparkSession, data_dir: str, releases: str | None = None) -> DataFrame:
+    """Run every gate on the stored model, and publish it below ``releases`` if all pass.
+
+    A release is a folder of its own with the model's tables; it counts once its
+    last table, ``model_info``, is complete. Releases before it stay untouched.
+    """
+    failed = model_integrity(spark, data_dir).where("not ok").count()
+    one = lambda df: df.collect()[0]
+    bounds = {"beats popularity": None, "beats random": None, "own lists": 0.7, "no ties": 19.0, "short histories": 0.01,
+              "spread": 0.005, "renderable": 0.0}
+    gates = [("integrity", float(failed), 0.0, failed == 0)]
+    if failed:
+        gates += [(name, None, None, False) for name in bounds]
+    else:
+        rates = {r["method"]: r["hit_rate"] for r in baseline_hit_rates(spark, data_dir).collect()}
+        lists = one(personalization_report(spark, data_dir))
+        bounds |= {"beats popularity": rates["popularity"], "beats random": 5 * one(random_baseline(spark, data_dir))["expected"]}
+        unknown = (recommend_topn(spark, data_dir).select(F.col("parent_asin").alias("id")).distinct()
+                   .join(load_catalog(spark, data_dir).select("id"), "id", "left_anti").count())
+        values = [rates["hybrid"], rates["pure_collaborative"], lists["list_share"], lists["min_distinct_top20"],
+                  lists["max_history_share"], one(score_scale_report(spark, data_dir))["preference_std_mean"], unknown]
+        passes = {"no ties": float.__ge__, "short histories": float.__lt__, "renderable": float.__eq__}
+        for (name, bound), value in zip(bounds.items(), values):
+            value = None if value is None else float(value)
+            gates.append((name, value, float(bound), value is not None and passes.get(name, float.__gt__)(value, float(bound))))
+    if all(passed for *_, passed in gates):
+        target = f"{releases}/{uuid.uuid4().hex}" if releases else scratch_path(spark, "released-model")
+        for table in ("model_users", "model_items", "item_neighbours", "model_info"):
+            read_table(spark, data_dir, table).write.parquet(f"{target}/{table}.parquet")
+        logging.getLogger(__name__).info("model released to %s", target)
+    return spark.createDataFrame(gates, "gate string, value double, bound double, passed boolean")
+
+
 def write_evaluation(spark: SparkSession, data_dir: str, out_path: str, sweep: bool = False) -> dict:
     """Run the evaluation, log gate failures and write the report as one JSON document."""
     import json

@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 from recoforge.functions.text import english_stop_words, fold_text, tokens, unigrams_and_bigrams
 from recoforge.operators import interactions as ops
 from recoforge.operators import similarity as sim
-from recoforge.operators.ranking import global_row_number
+from recoforge.operators.components import connected_components
+from recoforge.operators.ranking import global_row_number, materialize
 from recoforge.plans.catalog import load_catalog
 from recoforge.plans.dataset import build_interactions, train_cells
 from recoforge.session import scratch_path
 from recoforge.sources.model import FORMAT_VERSION
-from recoforge.sources.tables import read_ratings
+from recoforge.sources.tables import read_ratings, read_table
 from recoforge.operators.scoring import clip_rating
 
 log = logging.getLogger(__name__)
@@ -240,6 +241,47 @@ def train_model_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_integrity(spark, out)
 
 
+def als_block_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Does the implicit fit keep separate groups of shoppers apart?
+
+    Shoppers that a chain of shared products links are one block. For each
+    shopper: the mean predicted preference over the products of the own block,
+    and over all others (null if there are none).
+    """
+    rows = ops.drop_null_keys(read_table(spark, data_dir, "ratings_blocks"))
+    cells = materialize(ops.cells(rows))
+    factors = materialize(fit_als(cells))
+    node = lambda kind, column: F.concat(F.lit(kind), F.col(column))
+    found = connected_components(cells.select(node("u", "user_id").alias("a"), node("i", "parent_asin").alias("b")))
+    found = materialize(found.select(F.substring("node", 1, 1).alias("_kind"), F.expr("substring(node, 2)").alias("id"), "component"))
+    users, items = found.where("_kind = 'u'"), found.where("_kind = 'i'")
+    vectors = lambda kind: factors.where(F.col("kind") == kind).select("id", "factors")
+    sums = (items.join(vectors("item"), "id").select("component", F.posexplode("factors").alias("at", "x"))
+            .groupBy("component", "at").agg(F.sum("x").alias("x"), F.count(F.lit(1)).alias("n")))
+    total = sums.groupBy("at").agg(F.sum("x").alias("all_x"), F.sum("n").alias("all_n"))  # one row for each factor
+    parts = sums.join(F.broadcast(total), "at").withColumns({
+        "own": F.col("x") / F.col("n"), "other": (F.col("all_x") - F.col("x")) / F.nullif(F.col("all_n") - F.col("n"), F.lit(0))})
+    vector = lambda c: F.transform(F.array_sort(F.collect_list(F.struct("at", c))), lambda v: v[c]).alias(c)
+    means = parts.groupBy("component").agg(F.first("n").alias("products"), vector("own"), vector("other"))
+    blocks = users.groupBy("component").agg(F.min("id").alias("block"))
+    dot = lambda c: F.aggregate(F.zip_with("factors", c, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
+    return (users.join(blocks, "component").join(means, "component").join(vectors("user"), "id")
+            .select(F.col("id").alias("user_id"), "block", "products", dot("own").alias("own"), dot("other").alias("other")))
+
+
+def item_text_concat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reviewed product's latest title and all its review texts, in the order of the review file.
+
+    Blank titles and texts are left out. Texts of a product are joined by one space.
+    """
+    reviews = read_table(spark, data_dir, "reviews").where("parent_asin is not null")
+    some = lambda c: F.when(F.trim(c) != "", F.col(c))
+    texts = F.transform(F.array_sort(F.collect_list(F.when(some("text").isNotNull(), F.struct("review_no", "text")))), lambda r: r["text"])
+    title = F.max_by("title", F.when(some("title").isNotNull(), F.struct("timestamp", "review_no")))
+    return (reviews.groupBy("parent_asin").agg(title.alias("title"), texts.alias("texts"))
+            .select("parent_asin", F.concat_ws(" ", "title", "texts").alias("text")))
+
+
 GRID_FACTORS = (8, 16, 32, 64)
 GRID_ALPHAS = (0.5, 0.7, 0.9, 1.0)
 

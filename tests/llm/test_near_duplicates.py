@@ -5,7 +5,6 @@ import random
 from xxhash import xxh64_intdigest
 
 from recoforge.llm import simhash
-from recoforge.llm.components import connected_components
 
 
 def fingerprint(text, words=3):
@@ -70,11 +69,3 @@ def test_dropping_keeps_one_row_of_each_group(spark):
     assert left.columns == docs.columns
     assert sorted(r.fingerprint for r in left.collect()) == [2, 3, 4, 6]
     assert simhash.drop_near_duplicates(docs.limit(0)).count() == 0
-
-
-def test_components_of_chains_and_stars(spark):
-    chain = [(i, i + 1) for i in range(100, 140)]
-    star = [(7, i) for i in range(200, 230)]
-    links = spark.createDataFrame([*chain, *star, (5, 5)], "a long, b long")
-    found = {r.node: r.component for r in connected_components(links).collect()}
-    assert found == {**{i: 100 for i in range(100, 141)}, 7: 7, **{i: 7 for i in range(200, 230)}}

@@ -5,23 +5,30 @@ space, give the same ids whether a text is encoded whole or cut before each
 space that a visible character follows, and between a letter and a punctuation
 mark. The pieces repeat a lot, so each distinct piece of a slice is encoded
 once, and pieces that occur again are remembered between the tasks of a worker.
-Cuts before characters that may be Unicode white space are left out.
+Cuts before characters that may be Unicode white space, or that begin a special
+string, are left out. Byte-level tokenizers get new pieces many at a time, as
+one text: the lengths of its tokens tell which piece each belongs to.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from recoforge.llm.buffers import byte_table, text_buffer
 
 #: Bytes that can follow a cut: ASCII graphic characters, and lead bytes no white space begins with.
 _VISIBLE = byte_table(bytes([*range(0x21, 0x7F), *(b for b in range(0xC3, 0xF5) if b not in (0xE1, 0xE2, 0xE3))]))
 
+#: Pieces that can follow any other piece: those cut before a space and a visible character.
+_FOLLOWS = re.compile(" [!-~\u00c0-\u0fff\u4000-\U0010ffff]")
+
 _LETTER = byte_table(bytes([*range(0x41, 0x5B), *range(0x61, 0x7B)]))
 _STOP = byte_table(b",.!?;:")
 
@@ -40,15 +47,41 @@ class PieceEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._visible = _VISIBLE.copy()
+        self._visible[[t.encode()[0] for t in special if t]] = False
+        self._token_bytes = self._byte_lengths(special)
         self._known: dict[str, bytes] = {}   # pieces that occurred again
         self._recent: dict[str, bytes] = {}  # all pieces of the last slice
 
+    def _byte_lengths(self, special: list[str]) -> np.ndarray | None:
+        """Bytes of text that each token id stands for, or None if tokens do not stand for exact bytes."""
+        from tokenizers.pre_tokenizers import ByteLevel
+        vocabulary = self._tokenizer.get_vocab()
+        if (self._tokenizer.normalizer is not None or not isinstance(self._tokenizer.pre_tokenizer, ByteLevel)
+                or not vocabulary.keys() >= set(ByteLevel.alphabet())):
+            return None
+        sizes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+        for token, i in vocabulary.items():  # one character of a token is one byte of text
+            sizes[i] = len(token)
+        for token in special:
+            sizes[vocabulary[token]] = len(token.encode())
+        return sizes
+
+    def _encode_joined(self, pieces: list[str], sizes: np.ndarray) -> list[bytes]:
+        """Ids of pieces of the given sizes in bytes, encoded as one text."""
+        text = self._tokenizer.encode_batch_fast(["".join(pieces)], add_special_tokens=False)[0]
+        ids = np.array(text.ids, dtype=np.uint32)
+        ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), np.cumsum(sizes)) + 1
+        flat, edges = ids.tobytes(), [0, *(4 * ends).tolist()]
+        return [flat[a:b] for a, b in zip(edges, edges[1:])]
+
     def _pieces(self, texts: pa.Array):
         """Ids of the distinct pieces as bytes, the distinct piece of each piece, and each text's first piece."""
         data, offsets = text_buffer(texts)
         cut = np.zeros(len(data), dtype=bool)
         if len(data):
-            cut[:-1] = (data[:-1] == 32) & _VISIBLE[data[1:]]
+            cut[:-1] = (data[:-1] == 32) & self._visible[data[1:]]
             cut[1:] |= _LETTER[data[:-1]] & _STOP[data[1:]]
             cut[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
         starts = np.flatnonzero(cut)
@@ -59,6 +92,14 @@ class PieceEncoder:
         known, recent = self._known, self._recent
         ids = [known.get(x) or recent.get(x) for x in distinct]
         new = [i for i, found in enumerate(ids) if found is None]
+        if self._token_bytes is not None:
+            sizes = pc.binary_length(pieces.dictionary).to_numpy()
+            follow = [i for i in new if _FOLLOWS.match(distinct[i])]
+            for at in range(0, len(follow), 1024):
+                some = follow[at:at + 1024]
+                for i, found in zip(some, self._encode_joined([distinct[i] for i in some], sizes[some])):
+                    ids[i] = found
+            new = [i for i in new if ids[i] is None]
         for at in range(0, len(new), 1024):
             some = new[at:at + 1024]
             for i, found in zip(some, self._tokenizer.encode_batch_fast([distinct[i] for i in some], add_special_tokens=False)):

@@ -52,6 +52,20 @@ def test_pieces_encode_like_whole_texts(tokenizers, name):
     assert encoder.count(pa.array(texts)).tolist() == [len(w) for w in want]
 
 
+def test_spaces_before_a_special_string_stay_together(tokenizers, tmp_path):
+    library, _ = tokenizers
+    from tokenizers import models, pre_tokenizers
+    alphabet = sorted(pre_tokenizers.ByteLevel.alphabet())
+    vocabulary = {c: i for i, c in enumerate([*alphabet, "\u0120\u0120"])}  # two spaces are one token
+    whole = library.Tokenizer(models.BPE(vocab=vocabulary, merges=[("\u0120", "\u0120")]))
+    whole.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    whole.add_special_tokens(["<end>"])
+    whole.save(str(tmp_path / "small.json"))
+    texts = ["a  <end>  b", "a <end>", "a   b  é <end", "<end>  \u4e2d"]
+    ids, _ = PieceEncoder(str(tmp_path / "small.json")).encode(pa.array(texts))
+    assert ids.tolist() == [i for t in texts for i in whole.encode(t).ids]
+
+
 def test_files_hold_the_corpus_in_order(spark, tokenizers, monkeypatch):
     library, folder = tokenizers
     name = os.path.join(folder, "byte_bpe_50k.json")

@@ -4,7 +4,8 @@ Ids are cut into blocks that are coded independently, each from a reset model.
 For every id, the id last seen after the same two ids (order 2) and after the
 same id (order 1) are mixed with the frequencies of single ids (order 0); the
 more often a prediction held, the more of the code range it gets. The mixture
-drives an arithmetic coder with 24-bit digits.
+drives an arithmetic coder with 24-bit digits. The ranges of the two predicted
+ids come first (one range if both agree), then those of all single ids.
 
 All blocks of a call advance together, one id at a time, so each step is a few
 array operations over the blocks. Order-0 frequencies belong to the call and
@@ -50,8 +51,9 @@ class _Model:
     """Predictions of all blocks at one position."""
 
     def __init__(self, blocks: int, frequency: np.ndarray):
-        self.frequency = frequency.astype(np.int32)
-        self.below = (np.cumsum(frequency) - frequency).astype(np.int32)
+        # ids are numbered from 1: an empty context slot, 0, predicts none of them
+        self.frequency = np.append(0, frequency).astype(np.int32)
+        self.below = np.append(0, np.cumsum(frequency) - frequency).astype(np.int32)
         self.tables = [np.zeros(blocks << _SLOTS, dtype=np.int32) for _ in range(2)]
         self.base = np.arange(blocks, dtype=np.int32) << _SLOTS
         self.last = [np.zeros(blocks, dtype=np.int32) for _ in range(2)]
@@ -69,13 +71,22 @@ class _Model:
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and width of the ids' ranges."""
+        two, one = self.held = self.guess[0] == ids, self.guess[1] == ids
+        predicted = two | one
+        start = np.where(predicted, self.two * ~two, (self.below.take(ids) << self.shift) + self.two + self.one)
+        return start, np.where(predicted, self.two * two + self.one * one, self.frequency.take(ids) << self.shift)
+
+    def named(self, value: np.ndarray, symbol_at: np.ndarray) -> np.ndarray:
+        """The ids whose ranges hold the values; ``symbol_at`` lists the single ids by frequency."""
         two, one = self.guess
-        start = (self.below.take(ids) << self.shift) + self.two * (two < ids) + self.one * (one < ids)
-        return start, (self.frequency.take(ids) << self.shift) + self.two * (two == ids) + self.one * (one == ids)
+        both = self.two + self.one
+        single = symbol_at.take((value - both) >> self.shift, mode="clip")
+        return np.where(value < both, np.where(value < self.two, two, one), single)
 
     def update(self, ids: np.ndarray) -> None:
-        for table, at, guess, trust in zip(self.tables, self.at, self.guess, self.trust):
-            change = trust + ((guess == ids) << 3)
+        """Learn the ids that ``interval`` was last asked for."""
+        for table, at, guess, trust, held in zip(self.tables, self.at, self.guess, self.trust, self.held):
+            change = trust + (held.view(np.int8) << 3)
             table[at] = np.where(_STAYS.take(change), guess, ids) << 3 | _TRUST.take(change)
         self.last = [ids, self.last[0]]
 
@@ -99,10 +110,11 @@ def encode(ids: np.ndarray) -> dict[str, bytes | int]:
     if int(ids.max()) < max(n, 1 << 20):
         counts = np.bincount(ids)
         alphabet = np.flatnonzero(counts)
-        symbols = (np.cumsum(counts > 0) - 1).astype(np.int32)[ids]
+        symbols = np.cumsum(counts > 0).astype(np.int32)[ids]
         counts = counts[alphabet]
     else:
         alphabet, symbols, counts = np.unique(ids, return_inverse=True, return_counts=True)
+        symbols = symbols + 1
     frequency = _scaled(counts)
     blocks = -(-n // BLOCK_IDS)
     steps = min(n, BLOCK_IDS)
@@ -173,7 +185,7 @@ def decode(coded: dict[str, bytes | int]) -> np.ndarray:
     del holds, digits
     at = begin + 2
 
-    symbol_at = np.repeat(np.arange(len(alphabet), dtype=np.int32), frequency)
+    symbol_at = np.repeat(np.arange(1, len(alphabet) + 1, dtype=np.int32), frequency)
     model = _Model(blocks, frequency)
     grid = np.zeros((steps, blocks), dtype=np.int32)
     span = np.full(blocks, (1 << 56) - 1, dtype=np.int64)
@@ -182,15 +194,7 @@ def decode(coded: dict[str, bytes | int]) -> np.ndarray:
         unit = span >> _TOTAL
         value = np.minimum(code.view(np.uint64) // unit.view(np.uint64), np.uint64((1 << _TOTAL) - 1)).astype(np.int32)
         model.predict()
-        (two, one), rest = model.guess, value
-        start, width = model.interval(two)
-        from_two = (value >= start) & (value < start + width)
-        rest = rest - model.two * (value >= start + width)
-        start, width = model.interval(one)
-        from_one = (value >= start) & (value < start + width)
-        rest = rest - model.one * (value >= start + width)
-        ids = symbol_at[np.clip(rest >> model.shift, 0, (1 << _SCALE) - 1)]
-        ids = np.where(from_two, two, np.where(from_one, one, ids))
+        ids = model.named(value, symbol_at)
         if step >= tail:
             ids[-1] = 0
         grid[step] = ids
@@ -204,4 +208,4 @@ def decode(coded: dict[str, bytes | int]) -> np.ndarray:
         code[out] = code[out] << 24 | later[at[out]]
         at[out] += 1
         span[out] <<= 24
-    return alphabet[np.ascontiguousarray(grid.T).ravel()[:n]]
+    return alphabet[np.ascontiguousarray(grid.T).ravel()[:n] - 1]

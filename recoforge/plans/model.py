@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import logging
 import uuid
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from recoforge.operators import als
 from recoforge.operators import scoring as sc
 from recoforge.operators.catalog import buckets, category_index
 from recoforge.operators.ranking import materialize, top_k_per_group
@@ -180,6 +182,35 @@ def recommend_topn(spark: SparkSession, data_dir: str, top_n: int = TOP_N, alpha
     return recs.select("user_id", "rank", "parent_asin", "score", "collaborative", "content")
 
 
+#: Penalty and confidence with which the stored vectors were fitted, the latter for each point of a rating.
+PENALTY = 0.05
+CONFIDENCE = 40.0 / 5.0
+
+
+def recommend_new_users(spark: SparkSession, data_dir: str, top_n: int = TOP_N) -> DataFrame:
+    """Top-N hybrid picks for shoppers that the stored model has never seen, without retraining.
+
+    A shopper's preference vector is the one that training would give them with
+    the product vectors as they are. Shoppers who rated no product of the model
+    have no rows; popular products serve them.
+    """
+    ctx = ModelContext(spark, data_dir)
+    unseen = ctx.train.join(ctx.model.users.select("user_id"), "user_id", "left_anti")
+    history = materialize(sc.model_history(unseen, ctx.model, model_users_only=False))
+    products = ctx.model.items.where("als_factors is not null").select(
+        F.col("parent_asin").alias("id"), F.col("als_factors").cast("array<double>").alias("f"))
+    first = products.select(F.size("f")).first()
+    vectors = als.solve_rows(history.withColumnRenamed("value", "rating"), products, "user_id", "parent_asin",
+                             first[0] if first else 0, PENALTY, CONFIDENCE)
+    shoppers = vectors.select(F.col("id").alias("user_id"), F.col("f").alias("als_factors"),
+                              F.lit(None).cast("array<double>").alias("factors"), F.lit(0.0).alias("bias"))
+    model = replace(ctx.model, users=shoppers)
+    features = sc.user_features(model, history, sc.neighbour_hits(history, model), ctx.mu)
+    side = sc.item_side(model, ctx.model.items.select("parent_asin", F.lit(0).alias("popularity")))
+    recs = sc.rank_items(features, side, [sc.Variant("hybrid", "hybrid", ctx.alpha, top_n)], ctx.mu)
+    return recs.select("user_id", "rank", "parent_asin", "score", "collaborative", "content")
+
+
 def user_history(spark: SparkSession, data_dir: str, history_n: int = HISTORY_N) -> DataFrame:
     """Each model user's highest-rated products, then most-rated overall, then by id."""
     ctx = ModelContext(spark, data_dir)

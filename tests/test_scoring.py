@@ -121,3 +121,25 @@ def test_content_scores_direction(spark, sf001):
     lists = nb.groupby("neighbour_asin")["parent_asin"].apply(set).to_dict()
     for u, i in got[["user_id", "parent_asin"]].head(200).to_numpy():
         assert any((u, j) in rated for j in lists.get(i, ()))
+
+
+def test_new_users_get_the_vectors_that_training_would_give_them(spark, sf001, tmp_path):
+    train, users, items, nb, info = _tables(sf001)
+    known = users.sort_values("user_id").iloc[::2]  # the others are new to this model
+    for name, table in [("ratings_train", train), ("model_users", known), ("model_items", items), ("item_neighbours", nb), ("model_info", info)]:
+        table.to_parquet(tmp_path / f"{name}.parquet")
+    got = model.recommend_new_users(spark, str(tmp_path)).toPandas()
+    v = np.stack(items["als_factors"]).astype(float)
+    rows = train.dropna(subset=["user_id", "parent_asin", "rating"])
+    rows = rows[~rows["user_id"].isin(known["user_id"]) & rows["parent_asin"].isin(items["parent_asin"])]
+    vectors = {}
+    for user, mine in rows.groupby("user_id"):
+        total = mine.groupby("parent_asin")["rating"].sum().reindex(items["parent_asin"]).to_numpy()
+        weight = 1 + 8 * np.nan_to_num(total)
+        wanted = weight * ~np.isnan(total)
+        vectors[user] = np.linalg.solve((v * weight[:, None]).T @ v + 0.05 * np.eye(v.shape[1]), v.T @ wanted)
+    pd.DataFrame({"user_id": vectors.keys(), "als_factors": vectors.values()}).to_parquet(tmp_path / "model_users.parquet")
+    want, _ = brute_force(tmp_path)
+    assert set(got["user_id"]) == {u for u, picks in want.items() if picks}
+    for user, mine in got.sort_values("rank").groupby("user_id"):
+        np.testing.assert_allclose(mine["score"], [s for _, s in want[user]], atol=1e-6)

@@ -7,7 +7,7 @@ are kept as sorted arrays of n-gram hashes with one log-probability per
 language, so a lookup is a binary search. A text gets the language with the
 lowest cross-entropy per character.
 
-Rejection is calibrated on training documents: a text is rejected if its
+Rejection is calibrated on all training documents: a text is rejected if its
 cross-entropy lies far above what documents of the chosen language show, or if
 it has no letter. Null, empty and letterless texts get ``und`` and score 0.
 """
@@ -30,9 +30,7 @@ from recoforge.operators.ranking import materialize
 ORDER = 4
 #: 4-grams rarer than this share of a language's characters leave its model, which bounds it to a million entries.
 RAREST = 1e-6
-#: Documents of the training rows on which the rejection limits are set, about.
-CALIBRATION_ROWS = 20_000
-#: A text is rejected beyond this many times the calibration documents' upper spread.
+#: A text is rejected beyond this many times the training documents' upper spread.
 TOLERANCE = 3.0
 UNKNOWN = "und"
 
@@ -210,20 +208,18 @@ def _calibrate(models: LanguageModels, labelled: DataFrame) -> None:
             return [pa.array(list(bits)), pa.array(n)]
         return measure
 
-    share = min(1.0, CALIBRATION_ROWS / max(labelled.count(), 1))
-    place = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(1 << 30))  # copies fall apart
-    rows = labelled.where(place < int(share * (1 << 30))).where("text is not null and lang is not null")
-    found = append_by_text(rows, "text", fields, prepare).drop("text").where("chars > 0").toPandas()
     width = len(models.languages)
-    models.centre, models.limit = np.full(width, 4.0), np.full(width, np.inf)
-    if found.empty:
-        return
-    own = np.searchsorted(np.array(models.languages), found["lang"].to_numpy(dtype=str))
-    bits = np.stack(found["bits"].to_numpy())[np.arange(len(own)), own]
-    models.centre = np.array([np.median(bits[own == k]) if (own == k).any() else np.median(bits) for k in range(width)])
-    excess = models.excess(bits, found["chars"].to_numpy(), own)
-    spread = max(float(np.quantile(excess, 0.995)), 0.25)
-    models.limit = np.full(width, TOLERANCE * spread)
+    rows = labelled.where("text is not null and lang is not null")
+    own = F.array_position(F.lit(models.languages), F.col("lang")).cast("int") - 1
+    found = materialize(append_by_text(rows, "text", fields, prepare).where("chars > 0")
+                        .select(own.alias("own"), F.get("bits", own).alias("bits"), "chars"))
+    usual = dict(found.groupBy("own").agg(F.percentile_approx("bits", 0.5)).collect())
+    models.centre = np.array([usual[k] for k in range(width)])
+    # as in ``LanguageModels.excess``
+    excess = (F.col("bits") - F.get(F.lit(models.centre.tolist()), F.col("own"))) * F.sqrt(F.least("chars", F.lit(400)) / 400)
+    spread = dict(found.rollup("own").agg(F.percentile_approx(excess, 0.995)).collect())
+    # few documents show too little of their language's spread, so that of all documents is the least
+    models.limit = np.array([TOLERANCE * max(spread[k], spread[None], 0.25) for k in range(width)])
 
 
 def identify(docs: DataFrame, models: LanguageModels, text: str = "text") -> DataFrame:

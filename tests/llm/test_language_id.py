@@ -35,3 +35,11 @@ def test_held_out_texts_get_their_language(spark):
         keys = (int(gram) << 16) | (models.grams[0].astype(object))
         p = 2.0 ** models.log_probability((keys + 0).astype("uint64") | 1 << 48 | 1 << 32)
         assert (p.sum(0) < 1.001).all()
+
+
+def test_a_rare_language_is_not_rejected(spark):
+    rare = " ".join("".join(chr(0x4E00 + (31 * i * i + 7 * k) % 900) for k in range(5)) for i in range(60))  # made-up words
+    many = spark.range(400_000).selectExpr("'the thing that other there with' as text", "'en' as lang")
+    one = spark.createDataFrame([(rare, "zh")], "text string, lang string")
+    found = language_id.identify(one, language_id.fit(many.union(one))).first()
+    assert found.lang_pred == "zh" and not found.rejected

@@ -2,10 +2,11 @@
 
 One model per language predicts each character of a word, and the word's end,
 from the three characters before it. Spark counts the 4-grams of all training
-documents; lower orders follow from them as continuation counts. The models
-are kept as sorted arrays of n-gram hashes with one log-probability per
-language, so a lookup is a binary search. A text gets the language with the
-lowest cross-entropy per character.
+documents; lower orders follow from them as continuation counts. Rare 4-grams
+count too, so the models grow with the documents. They are kept as sorted
+arrays of n-gram hashes with one log-probability per language, so a lookup is a
+binary search. A text gets the language with the lowest cross-entropy per
+character.
 
 Rejection is calibrated on all training documents: a text is rejected if its
 cross-entropy lies far above what documents of the chosen language show, or if
@@ -28,8 +29,6 @@ from recoforge.llm.buffers import RunHasher, append_by_text, runs, slices, text_
 from recoforge.operators.ranking import materialize
 
 ORDER = 4
-#: 4-grams rarer than this share of a language's characters leave its model, which bounds it to a million entries.
-RAREST = 1e-6
 #: A text is rejected beyond this many times the training documents' upper spread.
 TOLERANCE = 3.0
 UNKNOWN = "und"
@@ -148,16 +147,13 @@ def gram_counts(labelled: DataFrame, text: str, lang: str) -> DataFrame:
 
 def fit(labelled: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModels:
     """Learn a model for each language of the labelled documents; rows with a null text or language are left out."""
-    counts = gram_counts(labelled, text, lang)
-    counts = materialize(counts)
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    kept = counts.join(F.broadcast(totals), "lang").where(F.col("n") >= RAREST * F.col("total"))
-    table = kept.select("lang", "gram", "n").toArrow()
-    languages = sorted(set(table["lang"].to_pylist()))
+    counts = materialize(gram_counts(labelled, text, lang))
+    languages = sorted(r.lang for r in counts.select("lang").distinct().collect())
     if not languages:
         raise ValueError("no labelled document has a letter, so there is no language to learn")
-    which = np.searchsorted(np.array(languages), np.array(table["lang"].to_pylist()))
-    models = _interpolate(languages, which, table["gram"].to_numpy().view(np.uint64), table["n"].to_numpy())
+    which = F.array_position(F.lit(languages), F.col("lang")).cast("int") - 1
+    table = counts.select(which.alias("lang"), "gram", "n").toArrow()
+    models = _interpolate(languages, table["lang"].to_numpy(), table["gram"].to_numpy().view(np.uint64), table["n"].to_numpy())
     _calibrate(models, labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")))
     return models
 

@@ -2,6 +2,9 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
+
 from recoforge.llm import language_id
 
 #: Made-up training words; the languages differ in their letters' order.
@@ -43,3 +46,9 @@ def test_a_rare_language_is_not_rejected(spark):
     one = spark.createDataFrame([(rare, "zh")], "text string, lang string")
     found = language_id.identify(one, language_id.fit(many.union(one))).first()
     assert found.lang_pred == "zh" and not found.rejected
+
+
+def test_rare_words_stay_in_the_model_of_a_large_corpus(spark):
+    docs = spark.createDataFrame([("with " * 300_000, "en"), ("zephyr", "en")], "text string, lang string")
+    grams = language_id._words(pa.array(["zephyr"]))[0]
+    assert np.isin(grams, language_id.fit(docs).grams[-1]).all()

@@ -6,45 +6,58 @@ slot ceil((i + 1) / w). Placing, slot by slot, the released block with the
 earliest deadline meets all deadlines, so at any slot each source is less than
 one block away from its share.
 
-Weights are whole parts of a total, so the schedule repeats after that many
-slots and only one period is computed. A source that runs out starts again; the
-mix ends when every document of every source has occurred.
+Weights are whole parts of a total so large that rounding moves no block, also
+for a source with a millionth of the mix. The schedule is computed for the whole
+mix, with one step for each block. A source that runs out starts again; the mix
+ends when every document of every source has occurred.
 """
 
 from __future__ import annotations
 
 import heapq
-from bisect import bisect_left
+from array import array
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recoforge.operators.ranking import materialize
 
 BLOCK_ROWS = 16
-PARTS = 1000
+#: The total of which weights are whole parts in a mix.
+PARTS = 1 << 40
+#: A schedule of at most this many blocks is broadcast, so that documents need not move for it.
+BROADCAST_BLOCKS = 1 << 20
 #: Documents that are numbered together, about.
 GROUP_ROWS = 5_000
-#: Sources with a weight; their table and the schedule are broadcast.
+#: Sources with a weight; their table is broadcast.
 MAX_SOURCES = 10_000
 
 
-def block_slots(parts: list[int]) -> list[list[int]]:
-    """Slots of each source's blocks in one period of ``sum(parts)`` slots."""
+def block_slots(parts: list[int], needed: list[int] | None = None) -> list[array]:
+    """Slots of each source's blocks, up to the slot in which the last source has the blocks it needs.
+
+    By default these are the blocks of one period of ``sum(parts)`` slots.
+    """
     period = sum(parts)
-    released = sorted((i * period // n, -(-(i + 1) * period // n), s) for s, n in enumerate(parts) for i in range(n))
-    slots: list[list[int]] = [[] for _ in parts]
+    needed = needed or parts
+    slots = [array("q") for _ in parts]
+    waiting = [(0, s) for s in range(len(parts))]
     ready: list[tuple[int, int]] = []
-    at = 0
-    for slot in range(period):
-        while at < period and released[at][0] <= slot:
-            heapq.heappush(ready, released[at][1:])
-            at += 1
-        slots[heapq.heappop(ready)[1]].append(slot)
+    slot, open_ = 0, sum(n > 0 for n in needed)
+    while open_:
+        while waiting and waiting[0][0] <= slot:
+            s = heapq.heappop(waiting)[1]
+            heapq.heappush(ready, (-(-(len(slots[s]) + 1) * period // parts[s]), s))
+        s = heapq.heappop(ready)[1]
+        slots[s].append(slot)
+        open_ -= len(slots[s]) == needed[s]
+        heapq.heappush(waiting, (len(slots[s]) * period // parts[s], s))
+        slot += 1
     return slots
 
 
-def whole_parts(weights: list[float], total: int = PARTS) -> list[int]:
+def whole_parts(weights: list[float], total: int = 1000) -> list[int]:
     """Weights as whole parts, at least one each, by largest remainders."""
     total = max(total, 4 * len(weights))
     spare, scale = total - len(weights), sum(weights)
@@ -84,9 +97,10 @@ def mix(docs: DataFrame, weights: dict[str | None, float] | None = None, id: str
         shares = tempered([r.n for r in totals])
     else:
         shares = [weights[r._source[1:] or None] for r in totals]
+    slots = block_slots(whole_parts(shares, PARTS), [-(-r.n // block_rows) for r in totals]) if totals else []
     plan = docs.sparkSession.createDataFrame(
-        [(r._source, *row) for r, row in zip(totals, _plan([r.n for r in totals], shares, block_rows))],
-        "_source string, _n long, _times long, _period long, _slots array<int>")
+        [(r._source, r.n, len(own) * block_rows) for r, own in zip(totals, slots)], "_source string, _n long, _times long")
+    schedule = _schedule(docs.sparkSession, [r._source for r in totals], slots)
     earlier = Window.partitionBy("_source").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
     before = sizes.select("_source", "_group", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_before"))
 
@@ -95,23 +109,18 @@ def mix(docs: DataFrame, weights: dict[str | None, float] | None = None, id: str
     numbered = (docs.withColumns({"_source": name, "_group": group}).withColumn("_rank", F.row_number().over(order) - 1)
                 .join(before, ["_source", "_group"]).join(F.broadcast(plan), "_source"))
     first = F.col("_before") + F.col("_rank")
-    parts = F.size("_slots")
-    occurs = numbered.where(first < F.col("_times")).withColumn("_at", F.explode(F.sequence(first, F.col("_times") - 1, F.col("_n"))))
-    block = F.floor(F.col("_at") / block_rows)
-    slot = F.floor(block / parts) * F.col("_period") + F.element_at("_slots", (block % parts + 1).cast("int"))
+    occurs = (numbered.where(first < F.col("_times")).withColumn("_at", F.explode(F.sequence(first, F.col("_times") - 1, F.col("_n"))))
+              .withColumn("_block", F.floor(F.col("_at") / block_rows)).join(schedule, ["_source", "_block"]))
     return occurs.select(*[F.col(c) for c in docs.columns if c not in ("epoch", "block", "slot", "position")],
-                         F.floor(F.col("_at") / F.col("_n")).alias("epoch"), block.alias("block"), slot.alias("slot"),
-                         (slot * block_rows + F.col("_at") % block_rows).alias("position"))
-
-
-def _plan(counts: list[int], shares: list[float], block_rows: int) -> list[tuple]:
-    """For each source: documents, occurrences in the mix, slots in a period, and the slots of its blocks."""
-    if not counts:
-        return []
-    parts = whole_parts(shares)
-    slots, period = block_slots(parts), sum(parts)
-    # the mix ends with the slot in which the last source completes its first pass
-    needed = [-(-n // block_rows) for n in counts]
-    end = max((b - 1) // p * period + own[(b - 1) % p] for b, p, own in zip(needed, parts, slots)) + 1
-    return [(n, (end // period * p + bisect_left(own, end % period)) * block_rows, period, own)
-            for n, p, own in zip(counts, parts, slots)]
+                         F.floor(F.col("_at") / F.col("_n")).alias("epoch"), F.col("_block").alias("block"), F.col("_slot").alias("slot"),
+                         (F.col("_slot") * block_rows + F.col("_at") % block_rows).alias("position"))
+
+
+def _schedule(spark: SparkSession, names: list[str], slots: list[array]) -> DataFrame:
+    """The slot of each block of each source, as a table."""
+    tables = [pa.table({"_source": pa.array([name] * len(own), pa.string()), "_block": pa.array(range(len(own)), pa.int64()),
+                        "_slot": pa.array(memoryview(own), pa.int64())}) for name, own in zip(names, slots)]
+    empty = pa.table({"_source": pa.array([], pa.string()), "_block": pa.array([], pa.int64()), "_slot": pa.array([], pa.int64())})
+    schedule = pa.concat_tables([empty, *tables])
+    found = spark.createDataFrame(schedule)
+    return F.broadcast(found) if len(schedule) <= BROADCAST_BLOCKS else found

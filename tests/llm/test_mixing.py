@@ -36,3 +36,10 @@ def test_mix_keeps_weights_and_every_document(spark):
         for source, share in weights.items():
             assert abs(sum(r.source == source for r in found[:at]) / 4 - at / 4 * share / 10) < 1.01
     assert mixing.mix(docs.limit(0)).count() == 0
+
+
+def test_a_tiny_source_is_not_repeated_beyond_its_weight(spark):
+    docs = spark.range(200_000).selectExpr("id as doc_id", "if(id < 32, 'tiny', 'large') as source")
+    found = {r.source: r for r in mixing.mix(docs).groupBy("source").agg({"epoch": "max", "doc_id": "count"}).collect()}
+    assert found["tiny"]["max(epoch)"] <= 4 and found["tiny"]["count(doc_id)"] <= 32 * 4 + 16
+    assert found["large"]["max(epoch)"] == 0 or found["large"]["count(doc_id)"] < 200_000 + 16

@@ -5,7 +5,8 @@ strings. These matches are labelled examples: for each kind, their values form
 a prefix tree whose statistically compatible states are merged into a
 probabilistic automaton, the inferred grammar of the format. Every other long
 string of the texts is scored by how much likelier an automaton makes it than
-ordinary text does, and taken if that exceeds a limit set on ordinary strings.
+ordinary text does, and taken if that is strong evidence and, for its length,
+exceeds what ordinary strings show.
 
 Spans are code-point positions, end exclusive. Null texts count as empty.
 """
@@ -14,16 +15,17 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from math import log, log2, sqrt
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recoforge.llm.buffers import append_by_text
+from recoforge.llm.buffers import append_by_text, slices
 from recoforge.operators.ranking import materialize, top_k_per_group
 
 #: In the order in which kinds with the same start are listed.
@@ -35,8 +37,12 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 
 #: Different values of each kind from which its grammar is inferred, at most.
 EXAMPLES = 1_000
-#: Ordinary long strings on which limits are set, at most.
-ORDINARY = 20_000
+#: Share of ordinary strings whose score for their length lies below the limit.
+ORDINARY = 0.99
+#: Bits of evidence that a string needs in any case.
+EVIDENCE = 20.0
+#: Bits that a character costs at most in ordinary text, and in a format after a step that no example takes.
+UNSEEN = 16.0
 #: Confidence parameter of the test whether two states are compatible.
 COMPATIBLE = 0.05
 
@@ -81,6 +87,7 @@ class Automaton:
                 state = self.moves[state][c]
             self.stops[state] += 1
         self._merge_states()
+        self.seen = [self._seen(state) for state in range(len(self.moves))]
 
     def _seen(self, state: int) -> int:
         return self.stops[state] + sum(self.passes[state].values())
@@ -135,28 +142,32 @@ class Automaton:
     def log_likelihood(self, value: str) -> float:
         """log2 of the probability of a string of symbols; unseen steps are unlikely but possible."""
         state, total = 0, 0.0
-        for c in value:
-            n = self._seen(state)
-            total += log2((self.passes[state].get(c, 0) + 0.01) / (n + 0.5))
+        for at, c in enumerate(value):
+            total += log2((self.passes[state].get(c, 0) + 0.01) / (self.seen[state] + 0.5))
             state = self.moves[state].get(c)
-            if state is None:
-                return total - 20.0
-        return total + log2((self.stops[state] + 0.01) / (self._seen(state) + 0.5))
+            if state is None:  # the other symbols and the end
+                return total - UNSEEN * (len(value) - at)
+        return total + log2((self.stops[state] + 0.01) / (self.seen[state] + 0.5))
 
 
 @dataclass
 class Formats:
-    """The automata of all kinds, the likelihood of ordinary strings, and the score from which a string is taken."""
+    """The automata of all kinds, the likelihood of ordinary strings, and the bits per character from which a string is taken."""
 
     automata: list[Automaton] = field(default_factory=list)
     ordinary: dict[str, float] = field(default_factory=dict)
-    limit: float = float("inf")
+    limit: float = 0.0
 
     def score(self, value: str) -> float:
         """Bits by which the likeliest format beats ordinary text."""
-        value = symbols(value)
-        plain = sum(self.ordinary.get(a + b, -12.0) for a, b in zip("^" + value, value + "$"))
-        return max((a.log_likelihood(value) for a in self.automata), default=-1e9) - plain
+        classes = symbols(value)
+        within = sum(log2(_WIDTH.get(c, 1)) for c in classes)
+        plain = sum(self.ordinary.get(a + b, -UNSEEN) for a, b in zip("^" + value, value + "$"))
+        return max((a.log_likelihood(classes) for a in self.automata), default=-1e9) - within - plain
+
+    def takes(self, value: str) -> bool:
+        """Whether a string has the format of a credential."""
+        return self.score(value) > max(EVIDENCE, self.limit * (len(value) + 1))
 
 
 def _strings(text: str, base: list[tuple[int, int, int]]):
@@ -171,38 +182,68 @@ def _mixed(value: str) -> bool:
     return "0" in kinds and len(kinds) > 1
 
 
+def _count_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Values of the pattern matches, and as the last kind all other long strings."""
+    for part in slices(batches, "text"):
+        found = Counter()
+        for value in part.column(0).to_pylist():
+            base = base_spans(value)
+            found.update((k, ASSIGN.match(value, a)[2] if k == 0 else value[a:b]) for a, k, b in base)
+            found.update((3, v) for v in ([m[0] for m in _strings(value, base)] if base else CANDIDATE.findall(value)))
+        yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in found], pa.int32()), pa.array([v for _, v in found], pa.string()),
+                                          pa.array(found.values(), pa.int64())], names=["kind", "value", "n"])
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of neighbouring characters, with the start and the end of the string."""
+    pairs = Counter()
+    for part in batches:
+        for value, n in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
+            for a, b in zip("^" + value, value + "$"):
+                pairs[a + b] += n
+    yield pa.RecordBatch.from_arrays([pa.array(pairs.keys(), pa.string()), pa.array(pairs.values(), pa.int64())], names=["pair", "n"])
+
+
+def _ordinary(pairs: dict[str, int]) -> dict[str, float]:
+    """log2 p(character | the one before), with the evidence of 100 characters for its share in all strings."""
+    before, after = Counter(), Counter()
+    for (a, b), n in pairs.items():
+        before[a] += n
+        after[b] += n
+    total = sum(after.values())
+    return {a + b: max(log2((pairs.get(a + b, 0) + 100 * after[b] / total) / (before[a] + 100)), -UNSEEN) for a in before for b in after}
+
+
 def infer_formats(docs: DataFrame, text: str = "text") -> Formats:
     """Learn the formats of the credentials that the patterns find in the documents."""
-    fields = [T.StructField("found", T._parse_datatype_string("array<struct<kind:int,value:string>>"))]
-    kind = pa.list_(pa.struct([("kind", pa.int32()), ("value", pa.string())]))
+    texts = docs.select(F.col(text).alias("text")).where("text is not null")
+    found = materialize(texts.mapInArrow(_count_strings, "kind int, value string, n long").groupBy("kind", "value").agg(F.sum("n").alias("n")))
+    # the same examples whatever the order of the rows: those with the smallest hashes
+    some = top_k_per_group(found.where("kind < 3"), ["kind"], [F.xxhash64("value"), F.col("value")], EXAMPLES).collect()
+    values = {k: [r.value for r in sorted(some, key=lambda r: r["rank"]) if r.kind == k] for k in range(3)}
+    strings = found.where("kind = 3").select("value", "n")
+    pairs = strings.mapInArrow(_count_pairs, "pair string, n long").groupBy("pair").agg(F.sum("n")).collect()
+    formats = Formats([Automaton([symbols(v) for v in values[k]]) for k in range(3) if values[k]], _ordinary(dict(pairs)))
+    if formats.automata:
+        formats.limit = _usual_score(strings, formats)
+    return formats
+
+
+def _usual_score(strings: DataFrame, formats: Formats) -> float:
+    """The bits per character that few ordinary strings exceed, each counted as often as it occurs; at least 0."""
+    sent = strings.sparkSession.sparkContext.broadcast(formats)
 
     def prepare():
-        def collect(texts):
-            out = []
-            for value in texts.to_pylist():
-                value = value or ""
-                base = base_spans(value)
-                rows = [{"kind": k, "value": ASSIGN.match(value, a)[2] if k == 0 else value[a:b]} for a, k, b in base]
-                rows += [{"kind": 3, "value": m[0]} for m in _strings(value, base)]
-                out.append(rows)
-            return [pa.array(out, kind)]
-        return collect
+        return lambda values: [pa.array([int(100 * sent.value.score(v) / (len(v) + 1)) for v in values.to_pylist()], pa.int64())]
 
-    found = append_by_text(docs.select(F.col(text).alias("text")), "text", fields, prepare).select(F.inline("found")).distinct()
-    # the same examples whatever the order of the rows: those with the smallest hashes
-    some = top_k_per_group(materialize(found), ["kind"], [F.xxhash64("value"), F.col("value")], ORDINARY).collect()
-    values = {k: [r.value for r in sorted(some, key=lambda r: r["rank"]) if r.kind == k] for k in range(4)}
-    automata = [Automaton([symbols(v) for v in values[k][:EXAMPLES]]) for k in range(3) if values[k]]
-    # ordinary strings: pairs of neighbouring symbols
-    pairs, before = Counter(), Counter()
-    for v in values[3] or ["plain"]:
-        v = symbols(v)
-        pairs.update(zip("^" + v, v + "$"))
-        before.update("^" + v)
-    formats = Formats(automata, {a + b: log2(n / before[a]) for (a, b), n in pairs.items()})
-    usual = [formats.score(v) for v in values[3] if not _mixed(v)]
-    formats.limit = max([20.0, *usual])
-    return formats
+    scored = append_by_text(strings, "value", [T.StructField("score", T.LongType())], prepare)
+    counts = sorted(scored.groupBy("score").agg(F.sum("n")).collect())
+    left = ORDINARY * sum(n for _, n in counts)
+    for score, n in counts:
+        left -= n
+        if left <= 0:
+            return max(score / 100, 0.0)
+    return 0.0
 
 
 def find_secrets(docs: DataFrame, formats: Formats, text: str = "text") -> DataFrame:
@@ -211,14 +252,14 @@ def find_secrets(docs: DataFrame, formats: Formats, text: str = "text") -> DataF
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
     def prepare():
-        known = sent.value
+        takes = lru_cache(1 << 17)(sent.value.takes)
 
         def scan(texts):
             out = []
             for value in texts.to_pylist():
                 value = value or ""
                 found = base = base_spans(value)
-                more = [(m.start(), 3, m.end()) for m in _strings(value, base) if _mixed(m[0]) and known.score(m[0]) > known.limit]
+                more = [(m.start(), 3, m.end()) for m in _strings(value, base) if _mixed(m[0]) and takes(m[0])]
                 if more:
                     found = sorted(base + more)
                 out.append([{"kind": KINDS[k], "start": a, "end": b} for a, k, b in found])

@@ -41,3 +41,14 @@ def test_patterns_stay_and_formats_add_only_credentials(spark):
 def test_automaton_generalises_repeated_structure():
     automaton = secret_scan.Automaton(["ab" * n for n in range(1, 6) for _ in range(40)])
     assert automaton.log_likelihood("ab" * 4) > automaton.log_likelihood("aabbabab") + 5
+
+
+def test_one_long_path_does_not_hide_credentials(spark):
+    rng = random.Random(5)
+    key = lambda: "".join(rng.choice("0123456789abcdef") for _ in range(20))  # made up
+    path = "/".join(["some", "long", "path", "of", "ordinary", "words"] * 6)
+    hidden = key()
+    texts = [f"token={key()} ordinary-words-everywhere in-some-long-text" for _ in range(300)] + [path, f"see {hidden} there"]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = secret_scan.find_secrets(docs, secret_scan.infer_formats(docs)).collect()
+    assert [r.text[s.start:s.end] for r in found for s in r.secrets if s.kind == "format"] == [hidden]

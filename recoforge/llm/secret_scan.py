@@ -3,7 +3,7 @@
 Patterns find assigned passwords and tokens, access keys and long hexadecimal
 strings. These matches are labelled examples: for each kind, their values form
 a prefix tree whose statistically compatible states are merged into a
-probabilistic automaton, the inferred grammar of the format. Every other long
+probabilistic automaton, the inferred grammar of the format. Every other
 string of the texts is scored by how much likelier an automaton makes it than
 ordinary text does, and taken if that is strong evidence and, for its length,
 exceeds what ordinary strings show.
@@ -33,7 +33,8 @@ KINDS = ("assign", "access", "hex", "format")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: As long as the shortest value that a pattern finds, or longer.
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{6,}")
 
 #: Different values of each kind from which its grammar is inferred, at most.
 EXAMPLES = 1_000
@@ -171,19 +172,14 @@ class Formats:
 
 
 def _strings(text: str, base: list[tuple[int, int, int]]):
-    """Long strings that mix letters and digits, outside the pattern matches."""
+    """Strings outside the pattern matches."""
     for m in CANDIDATE.finditer(text):
         if not any(a < m.end() and m.start() < b for a, _, b in base):
             yield m
 
 
-def _mixed(value: str) -> bool:
-    kinds = set(symbols(value))
-    return "0" in kinds and len(kinds) > 1
-
-
 def _count_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Values of the pattern matches, and as the last kind all other long strings."""
+    """Values of the pattern matches, and as the last kind all other strings."""
     for part in slices(batches, "text"):
         found = Counter()
         for value in part.column(0).to_pylist():
@@ -259,9 +255,8 @@ def find_secrets(docs: DataFrame, formats: Formats, text: str = "text") -> DataF
             for value in texts.to_pylist():
                 value = value or ""
                 found = base = base_spans(value)
-                more = [(m.start(), 3, m.end()) for m in _strings(value, base) if _mixed(m[0]) and takes(m[0])]
-                if more:
-                    found = sorted(base + more)
+                if any(map(takes, CANDIDATE.findall(value))):
+                    found = sorted(base + [(m.start(), 3, m.end()) for m in _strings(value, base) if takes(m[0])])
                 out.append([{"kind": KINDS[k], "start": a, "end": b} for a, k, b in found])
             return [pa.array(out, kind)]
         return scan

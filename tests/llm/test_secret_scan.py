@@ -52,3 +52,16 @@ def test_one_long_path_does_not_hide_credentials(spark):
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
     found = secret_scan.find_secrets(docs, secret_scan.infer_formats(docs)).collect()
     assert [r.text[s.start:s.end] for r in found for s in r.secrets if s.kind == "format"] == [hidden]
+
+
+def test_credentials_without_digits_and_short_ones_are_found(spark):
+    rng = random.Random(6)
+    words = "something between ordinary sentences because another question without standing together".split()
+    prose = lambda: " ".join(rng.choice(words) for _ in range(40))
+    letters = lambda: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(16))  # made up, like all values here
+    short = lambda: "".join(rng.choice("ABCDEFGHJKLMNPQRSTUVWXYZ23456789") for _ in range(12))
+    texts = [f"{prose()} password={letters()} {prose()} token: {short()}" for _ in range(300)]
+    hidden = [letters(), short()]
+    docs = spark.createDataFrame([(t,) for t in [*texts, f"{prose()} {hidden[0]} {prose()} {hidden[1]}"]], "text string")
+    found = secret_scan.find_secrets(docs, secret_scan.infer_formats(docs)).collect()
+    assert [r.text[s.start:s.end] for r in found for s in r.secrets if s.kind == "format"] == hidden

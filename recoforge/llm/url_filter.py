@@ -2,7 +2,9 @@
 
 Rules name a host and the beginning of a path. URLs that no rule fits are
 judged by what the rules say of similar URLs: each host has a tree of path
-templates, in which numbers and segments that vary are wildcards. A branch whose share of
+templates, in which numbers and segments that vary are wildcards. Where only some URLs
+are blocked, the segments above these stay apart, so that no other segment
+inherits their record. A branch whose share of
 blocked URLs does not differ from that of its siblings is merged with them. A
 template is rejected if the share of blocked URLs among its labelled ones is
 above a limit. Shares are smoothed as if a few more URLs had been allowed, so a
@@ -59,18 +61,23 @@ def matching_rule(rules: list[tuple[str, str]]) -> Column:
 def templates(urls: DataFrame) -> DataFrame:
     """The path template of each ``shape`` of each ``host``, with wildcards for segments that vary.
 
-    The tree is walked from the root: at each level, the places that have too
-    many different segments get a wildcard, and what lay below them is joined.
+    Rows stand for ``count`` URLs each, with ``blocked`` as their label (null:
+    none). The tree is walked from the root: at each level, the places that
+    have too many different segments get a wildcard, and what lay below them is
+    joined. Segments with blocked URLs only join if all URLs of the place are blocked.
     """
-    shapes = urls.select("host", "shape").distinct()
+    shapes = urls.groupBy("host", "shape").agg(F.sum("count").alias("_urls"), F.sum(F.when(F.col("blocked"), F.col("count")).otherwise(0)).alias("_bad"))
     shapes = shapes.withColumns({"_left": F.split("shape", "/"), "template": F.lit("")})
     for level in range(DEPTH):
-        here = F.coalesce(F.get("_left", F.lit(level)), F.lit(""))
-        wide = (shapes.groupBy("host", "template").agg(F.approx_count_distinct(here).alias("_n"))
-                .where(F.col("_n") > MOST_BRANCHES).select("host", "template", F.lit("*").alias("_any")))
-        step = F.when(F.size("_left") > level, F.concat(F.lit("/" if level else ""), F.coalesce("_any", here))).otherwise("")
-        shapes = materialize(shapes.join(wide, ["host", "template"], "left")
-                             .select("host", "shape", "_left", F.concat("template", step).alias("template")))
+        shapes = shapes.withColumn("_here", F.coalesce(F.get("_left", F.lit(level)), F.lit("")))
+        segments = shapes.groupBy("host", "template", "_here").agg(F.sum("_urls").alias("_urls"), F.sum("_bad").alias("_bad"))
+        wide = (segments.groupBy("host", "template").agg(F.count(F.lit(1)).alias("_n"), (F.sum("_bad") == F.sum("_urls")).alias("_all"))
+                .where(F.col("_n") > MOST_BRANCHES).select("host", "template", "_all"))
+        joined = (segments.join(wide, ["host", "template"]).where("_all or _bad = 0")
+                  .select("host", "template", "_here", F.lit("*").alias("_any")))
+        step = F.when(F.size("_left") > level, F.concat(F.lit("/" if level else ""), F.coalesce("_any", "_here"))).otherwise("")
+        shapes = materialize(shapes.join(joined, ["host", "template", "_here"], "left")
+                             .select("host", "shape", "_urls", "_bad", "_left", F.concat("template", step).alias("template")))
     deeper = F.when(F.size("_left") > DEPTH, F.lit("/**")).otherwise("")
     return shapes.select("host", "shape", F.concat("template", deeper).alias("template"))
 

@@ -31,3 +31,13 @@ def test_unlabelled_urls_follow_their_template(spark):
     assert by["/user/ak/page"].template == "/user/*/page" and by["/user/ak/page"].verdict == "allow"
     assert by["/about"].verdict == "allow" and by["/item/3"].verdict == "allow"
     assert len(found) == len(urls)
+
+
+def test_many_segments_do_not_inherit_the_record_of_blocked_ones(spark):
+    names = [f"{a}{b}" for a in "abcdefgh" for b in "klmnopqr"]
+    urls = [f"http://news.net/{name}/{i}" for name in ["x", *names] for i in range(20)]
+    found = url_filter.judge(spark.createDataFrame([(u,) for u in urls], "url string"), RULES).collect()
+    assert len(found) == len(urls)
+    for r in found:
+        assert r.verdict == ("block" if r.path.startswith("/x/") else "allow")
+        assert r.template == ("/x/*" if r.path.startswith("/x/") else "/*/*")

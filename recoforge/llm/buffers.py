@@ -8,7 +8,9 @@ are always processed; a text longer than a slice forms a slice of its own.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -103,6 +105,17 @@ def _powers(base: int, n: int) -> np.ndarray:
     return known[:n]
 
 
+def once_per_worker(make: Callable, *args):
+    """The result of ``make(*args)``, kept for later tasks of the same Python worker. Each function keeps its last one.
+
+    Functions reach workers by value, so that their module's variables are new in each task.
+    """
+    kept = sys.modules.setdefault("_kept_by_recoforge", ModuleType("_kept_by_recoforge")).__dict__
+    if make.__qualname__ not in kept or kept[make.__qualname__][0] != args:
+        kept[make.__qualname__] = args, make(*args)
+    return kept[make.__qualname__][1]
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds at most ``limit`` bytes of text, but at least one row."""
     for batch in batches:

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recoforge.llm import (decontamination, exact_dedup, language_id, mixing, secret_scan, simhash, token_counts, token_files,
+from recoforge.llm import (alignment, decontamination, exact_dedup, language_id, mixing, secret_scan, simhash, token_counts, token_files,
                            toxicity, url_filter)
 from recoforge.operators.ranking import materialize
 from recoforge.session import scratch_path
@@ -76,6 +76,13 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer: str | N
     return found.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
+def document_token_alignment(spark: SparkSession, data_dir: str, first: str | None = None, second: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece-based tokenizer fit together in every document."""
+    first = first or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    second = second or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return alignment.align(_table(spark, data_dir, "documents"), first, second).withColumnRenamed("id", "doc_id")
+
+
 #: Verdicts on hosts, their subdomains and the beginnings of their paths.
 URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/")]
 

@@ -15,13 +15,12 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from recoforge.llm.buffers import byte_table, text_buffer
+from recoforge.llm.buffers import byte_table, once_per_worker, text_buffer
 
 #: Bytes that can follow a cut: ASCII graphic characters, and lead bytes no white space begins with.
 _VISIBLE = byte_table(bytes([*range(0x21, 0x7F), *(b for b in range(0xC3, 0xF5) if b not in (0xE1, 0xE2, 0xE3))]))
@@ -41,10 +40,11 @@ REMEMBERED = 1 << 18
 class PieceEncoder:
     """Token ids of Arrow text arrays under a tokenizer file of the tokenizers library."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, plain: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer.encode_special_tokens = plain
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
@@ -124,15 +124,23 @@ class PieceEncoder:
             ids.append(array("I", [end]).tobytes())
             which = np.insert(which, first[1:], len(ids) - 1)
             first = first + np.arange(len(first))
-        sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
-        flat = np.frombuffer(b"".join(ids), dtype=np.uint32)
-        size = sizes[which]
-        sums = np.append(0, np.cumsum(size))
-        shift = (np.cumsum(sizes) - sizes)[which] - sums[:-1]
-        return flat[np.arange(sums[-1]) + np.repeat(shift, size)], sums[first[1:]] - sums[first[:-1]]
+        return gather(ids, which, first)
+
+
+def gather(ids: list[bytes], which: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all pieces, one after the other, and the number of each text's ids.
+
+    ``ids`` has those of each distinct piece as bytes, ``which`` the distinct
+    piece of each piece, and ``first`` the first piece of each text and the end.
+    """
+    sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
+    flat = np.frombuffer(b"".join(ids), dtype=np.uint32)
+    size = sizes[which]
+    sums = np.append(0, np.cumsum(size))
+    shift = (np.cumsum(sizes) - sizes)[which] - sums[:-1]
+    return flat[np.arange(sums[-1]) + np.repeat(shift, size)], sums[first[1:]] - sums[first[:-1]]
 
 
-@lru_cache(maxsize=1)
-def piece_encoder(path: str) -> PieceEncoder:
-    """The worker's encoder for a tokenizer file."""
-    return PieceEncoder(path)
+def piece_encoder(path: str, plain: bool = False) -> PieceEncoder:
+    """The worker's encoder for a tokenizer file. ``plain`` takes special strings inside texts as ordinary text."""
+    return once_per_worker(PieceEncoder, path, plain)

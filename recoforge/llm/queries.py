@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recoforge.llm import (alignment, decontamination, exact_dedup, language_id, mixing, secret_scan, simhash, token_counts, token_files,
+from recoforge.llm import (alignment, decontamination, exact_dedup, language_id, mixing, packing, secret_scan, simhash, token_counts, token_files,
                            toxicity, url_filter)
 from recoforge.operators.ranking import materialize
 from recoforge.session import scratch_path
@@ -83,6 +83,12 @@ def document_token_alignment(spark: SparkSession, data_dir: str, first: str | No
     return alignment.align(_table(spark, data_dir, "documents"), first, second).withColumnRenamed("id", "doc_id")
 
 
+def training_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """All documents in sequences of 4,096 tokens, beside the documents they have most in common with."""
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack(_table(spark, data_dir, "documents"), tokenizer, end_id=2).withColumnRenamed("id", "doc_id")
+
+
 #: Verdicts on hosts, their subdomains and the beginnings of their paths.
 URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/")]
 

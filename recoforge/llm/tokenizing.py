@@ -50,6 +50,7 @@ class PieceEncoder:
         special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._visible = _VISIBLE.copy()
         self._visible[[t.encode()[0] for t in special if t]] = False
+        self.width = max(self._tokenizer.get_vocab().values()) + 1  # all ids are below
         self._token_bytes = self._byte_lengths(special)
         self._known: dict[str, bytes] = {}   # pieces that occurred again
         self._recent: dict[str, bytes] = {}  # all pieces of the last slice

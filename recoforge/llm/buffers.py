@@ -14,7 +14,8 @@ from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 SLICE_BYTES = 2 << 20
@@ -116,6 +117,12 @@ def once_per_worker(make: Callable, *args):
     return kept[make.__qualname__][1]
 
 
+def sent_to_tasks(spark: SparkSession, value) -> Callable:
+    """A function that returns ``value`` inside tasks. Workers need not have this package to unpack its classes."""
+    packed = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    return lambda: once_per_worker(cloudpickle.loads, packed.value)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds at most ``limit`` bytes of text, but at least one row."""
     for batch in batches:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recoforge.llm.buffers import RunHasher, append_by_text, byte_table, runs, text_buffer
+from recoforge.llm.buffers import RunHasher, append_by_text, byte_table, runs, sent_to_tasks, text_buffer
 
 WINDOW = 13
 #: A document is contaminated if overlaps cover at least this share of its words.
@@ -202,11 +202,11 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
                                ("items", pa.list_(pa.string()))]))
     out = docs.withColumn("overlaps", F.array().cast(OVERLAPS))
     for matcher in _matchers(benchmark, item, item_text, window):
-        sent = docs.sparkSession.sparkContext.broadcast(matcher)
+        sent = sent_to_tasks(docs.sparkSession, matcher)
 
         def prepare(sent=sent):
             def search(texts):
-                count, found = sent.value.find(texts)
+                count, found = sent().find(texts)
                 return [pa.array(count, pa.int64()), pa.array(found, kind)]
             return search
 

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recoforge.llm.buffers import RunHasher, append_by_text, runs, slices, text_buffer
+from recoforge.llm.buffers import RunHasher, append_by_text, runs, sent_to_tasks, slices, text_buffer
 from recoforge.operators.ranking import materialize
 
 ORDER = 4
@@ -146,11 +146,14 @@ def gram_counts(labelled: DataFrame, text: str, lang: str) -> DataFrame:
 
 
 def fit(labelled: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModels:
-    """Learn a model for each language of the labelled documents; rows with a null text or language are left out."""
+    """Learn a model for each language of the labelled documents; rows with a null text or language are left out.
+
+    Without any labelled letter there is no language, and every document is unknown and rejected.
+    """
     counts = materialize(gram_counts(labelled, text, lang))
     languages = sorted(r.lang for r in counts.select("lang").distinct().collect())
     if not languages:
-        raise ValueError("no labelled document has a letter, so there is no language to learn")
+        return LanguageModels([], [], [], [], [], np.zeros(0, dtype=np.float32))
     which = F.array_position(F.lit(languages), F.col("lang")).cast("int") - 1
     table = counts.select(which.alias("lang"), "gram", "n").toArrow()
     models = _interpolate(languages, table["lang"].to_numpy(), table["gram"].to_numpy().view(np.uint64), table["n"].to_numpy())
@@ -195,12 +198,12 @@ def _interpolate(languages: list[str], lang: np.ndarray, gram: np.ndarray, n: np
 
 def _calibrate(models: LanguageModels, labelled: DataFrame) -> None:
     """Set each language's usual cross-entropy and the limit beyond which a text is rejected."""
-    sent = labelled.sparkSession.sparkContext.broadcast(models)
+    sent = sent_to_tasks(labelled.sparkSession, models)
     fields = [T.StructField("bits", T.ArrayType(T.DoubleType())), T.StructField("chars", T.LongType())]
 
     def prepare():
         def measure(texts):
-            bits, n = sent.value.cross_entropy(texts)
+            bits, n = sent().cross_entropy(texts)
             return [pa.array(list(bits)), pa.array(n)]
         return measure
 
@@ -225,12 +228,14 @@ def identify(docs: DataFrame, models: LanguageModels, text: str = "text") -> Dat
     with the evidence of at most 50 characters. Equal cross-entropies go to
     the language first in alphabetical order.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(models)
+    if not models.languages:
+        return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0), "bits_per_char": F.lit(0.0), "rejected": F.lit(True)})
+    sent = sent_to_tasks(docs.sparkSession, models)
     fields = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()),
               T.StructField("bits_per_char", T.DoubleType()), T.StructField("rejected", T.BooleanType())]
 
     def prepare():
-        known = sent.value
+        known = sent()
         names = np.array([*known.languages, UNKNOWN], dtype=object)
 
         def classify(texts):

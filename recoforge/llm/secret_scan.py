@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recoforge.llm.buffers import append_by_text, slices
+from recoforge.llm.buffers import append_by_text, sent_to_tasks, slices
 from recoforge.operators.ranking import materialize, top_k_per_group
 
 #: In the order in which kinds with the same start are listed.
@@ -227,10 +227,11 @@ def infer_formats(docs: DataFrame, text: str = "text") -> Formats:
 
 def _usual_score(strings: DataFrame, formats: Formats) -> float:
     """The bits per character that few ordinary strings exceed, each counted as often as it occurs; at least 0."""
-    sent = strings.sparkSession.sparkContext.broadcast(formats)
+    sent = sent_to_tasks(strings.sparkSession, formats)
 
     def prepare():
-        return lambda values: [pa.array([int(100 * sent.value.score(v) / (len(v) + 1)) for v in values.to_pylist()], pa.int64())]
+        known = sent()
+        return lambda values: [pa.array([int(100 * known.score(v) / (len(v) + 1)) for v in values.to_pylist()], pa.int64())]
 
     scored = append_by_text(strings, "value", [T.StructField("score", T.LongType())], prepare)
     counts = sorted(scored.groupBy("score").agg(F.sum("n")).collect())
@@ -244,11 +245,11 @@ def _usual_score(strings: DataFrame, formats: Formats) -> float:
 
 def find_secrets(docs: DataFrame, formats: Formats, text: str = "text") -> DataFrame:
     """Add ``secrets``: all spans in order of their start, then of their kind."""
-    sent = docs.sparkSession.sparkContext.broadcast(formats)
+    sent = sent_to_tasks(docs.sparkSession, formats)
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
     def prepare():
-        takes = lru_cache(1 << 17)(sent.value.takes)
+        takes = lru_cache(1 << 17)(sent().takes)
 
         def scan(texts):
             out = []

@@ -22,3 +22,20 @@ def test_stages_take_effect_and_keep_clean_documents(spark, tmp_path):
     assert {r.doc_id for r in found} == {r[0] for r in clean}
     starts = sorted((r.start, r.n_tokens) for r in found)
     assert all(a + n == b for (a, n), (b, _) in zip(starts, starts[1:]))
+
+
+def test_own_columns_come_back_unchanged_and_the_empty_corpus_stays_empty(spark, tmp_path):
+    names = ["score", "rejected", "lang_pred", "bits_per_char", "n_words", "overlaps", "epoch", "block", "slot", "position", "others"]
+    rng = random.Random(9)
+    words = "the thing that other there with this while through".split()
+    rows = [(i, " ".join(rng.choices(words, k=50)), "en", "web", 0, *[f"{name} {i}" for name in names]) for i in range(20)]
+    schema = "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{n} string" for n in names)
+    docs = spark.createDataFrame(rows, schema)
+    spark.createDataFrame([("a", "some other words")], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, str(tmp_path))
+        assert found.columns == docs.columns
+        kept = found.collect()
+        assert kept and all(r[n] == f"{n} {r.doc_id}" for r in kept for n in names)
+    docs.limit(0).write.parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

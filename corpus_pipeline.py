@@ -22,10 +22,20 @@ TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 
 
+def _set_aside(docs: DataFrame, *used: str) -> DataFrame:
+    """The used columns, and all others in a struct, so that no computed column replaces one of the same name."""
+    return docs.select(*used, F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in used]).alias("others"))
+
+
+def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of the documents in their order, from rows of ``_set_aside``."""
+    return rows.select(*[F.col("others")[c].alias(c) if c in rows.schema["others"].dataType.names else F.col(c) for c in docs.columns])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that no language model explains: those without letters and noise."""
     models = language_id.fit(docs.select("text", "lang"))
-    return language_id.identify(docs, models).where("not rejected").select(*docs.columns)
+    return _restored(language_id.identify(_set_aside(docs, "text"), models).where("not rejected"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,23 +46,26 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents contaminated by benchmark items, and cut shorter overlaps out of the others."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    return decontamination.remove_benchmark_text(docs, benchmark, length="n_chars")
+    return _restored(decontamination.remove_benchmark_text(_set_aside(docs, "text", "n_chars"), benchmark, length="n_chars"), docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Order the documents so that sources keep their weights throughout; small sources are repeated."""
-    mixed = mixing.mix(docs)
-    return mixed.repartitionByRange("position").sortWithinPartitions("position").select(*docs.columns)
+    mixed = mixing.mix(_set_aside(docs, "doc_id", "source"))
+    return _restored(mixed.repartitionByRange("position").sortWithinPartitions("position"), docs)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Write token files in the order of the mix and describe each document from them."""
     path = scratch_path(spark, "token-files")
     try:
-        ordered = docs.select("doc_id", "text", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+        # the number of the part that Spark puts into file names: as text, part 100000 would come before part 10001
+        part = F.regexp_extract("_metadata.file_name", "^part-([0-9]+)", 1).try_cast("long")
+        ordered = docs.select("doc_id", "text", part.alias("part"), F.col("_metadata.file_name").alias("file"),
+                              F.col("_metadata.row_index").alias("row"))
     except AnalysisException:  # not read from files: the order of the rows at hand
-        ordered = docs.select("doc_id", "text", F.lit("").alias("file"), F.monotonically_increasing_id().alias("row"))
-    token_files.write_token_files(ordered, path, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), END_ID, order=["file", "row"])
+        ordered = docs.select("doc_id", "text", F.lit(0).alias("part"), F.lit("").alias("file"), F.monotonically_increasing_id().alias("row"))
+    token_files.write_token_files(ordered, path, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), END_ID, order=["part", "file", "row"])
     return token_files.read_token_files(spark, path).withColumnRenamed("id", "doc_id")
 
 

@@ -19,7 +19,8 @@ def read_catalog_file(spark: SparkSession, path: str) -> DataFrame:
     an id are errors.
     """
     # a partition may hold parts of several files, but keeps the order of lines within each part
-    place = F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    part = F.regexp_extract("_metadata.file_name", "^part-([0-9]+)", 1).try_cast("long").alias("part")
+    place = F.struct(part, "_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
     lines = spark.read.text(path).select(F.col("value").alias("line"), place.alias("place")).where(r"line rlike '[^ \\t\\r]'")
     record = F.when(parse_line(lines).isNotNull(), F.from_json("line", RECORD))
     rows = lines.select("line", "place", F.explode(F.array(record)).alias("record"))

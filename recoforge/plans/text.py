@@ -20,6 +20,7 @@ from recoforge.functions.text import english_stop_words, fold_text, tokens, unig
 from recoforge.operators import interactions as ops
 from recoforge.operators import similarity as sim
 from recoforge.operators.components import connected_components
+from recoforge.operators.neighbour_index import similar_products
 from recoforge.operators.ranking import global_row_number, materialize
 from recoforge.plans.catalog import load_catalog
 from recoforge.plans.dataset import build_interactions, train_cells
@@ -74,8 +75,8 @@ def tfidf_vocab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    tf = _tf(spark, data_dir)
-    n = _n_docs(spark, data_dir)
+    terms = materialize(document_terms(_docs(spark, data_dir), english_stop_words()))
+    tf, n = sim.term_frequencies(terms), terms.agg(F.count(F.lit(1)).alias("n"))
     return sim.tfidf(tf, sim.vocabulary(tf, n), n)
 
 
@@ -85,16 +86,9 @@ def content_sim_topk(spark: SparkSession, data_dir: str, k: int = sim.TOP_K) ->
     return sim.cosine_top_k(w, k).select("parent_asin", "neighbour_asin", "sim", "rank")
 
 
-APPROX_DIMS = 256
-APPROX_CANDIDATES = 4 * sim.TOP_K
-
-
-def approx_similar_items(spark: SparkSession, data_dir: str, k: int = sim.TOP_K,
-                         dims: int = APPROX_DIMS, candidates: int = APPROX_CANDIDATES) -> DataFrame:
-    """Approximate neighbour lists: random-projection candidates, exact cosine for each."""
-    w = tfidf_weights(spark, data_dir)
-    approx = {"dims": dims, "candidates": candidates, "seed": RANDOM_SEED}
-    return sim.cosine_top_k(w, k, approx=approx).select("parent_asin", "neighbour_asin", "sim", "rank")
+def approx_similar_items(spark: SparkSession, data_dir: str, k: int = sim.TOP_K) -> DataFrame:
+    """Similar products of every product from an index of their rare terms, for catalogues too large to compare all pairs."""
+    return similar_products(tfidf_weights(spark, data_dir), k, sim.SIM_FLOOR)
 
 
 # ---------------------------------------------------------------- factorizations

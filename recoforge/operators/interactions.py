@@ -176,6 +176,15 @@ def residuals(cell_table: DataFrame) -> DataFrame:
         (F.col("rating") - F.col("mu") - F.col("bu") - F.col("bi")).alias("residual"))
 
 
+def undamped_residuals(cell_table: DataFrame) -> DataFrame:
+    """value - mu - b_u - b_i on every observed cell, where biases are plain means of cells minus their global mean."""
+    mean = lambda key, name: cell_table.groupBy(key).agg(F.avg("rating").alias(name))
+    joined = cell_table.join(mean("user_id", "mean_u"), "user_id").join(mean("parent_asin", "mean_i"), "parent_asin")
+    return _with_mu(joined, cell_table).select(
+        "user_id", "parent_asin", F.col("rating").alias("value"),
+        (F.col("rating") + F.col("mu") - F.col("mean_u") - F.col("mean_i")).alias("residual"))
+
+
 # ---------------------------------------------------------------- splits
 
 

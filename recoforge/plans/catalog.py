@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from recoforge.functions import catalog_columns as cc
 from recoforge.functions.unicode_folding import slugify as slug_expr
 from recoforge.operators import catalog as cat
-from recoforge.operators.ranking import global_row_number, top_k_per_group
+from recoforge.operators.ranking import global_row_number, materialize, top_k_per_group
 from recoforge.sources import metadata as meta
-from recoforge.sources.model import read_model
+from recoforge.sources.model import read_valid_model
 from recoforge.sources.tables import read_cart_lines, read_meta_lines
 
 # ---------------------------------------------------------------- building blocks
@@ -120,18 +120,21 @@ def _catalog_positions(spark: SparkSession, data_dir: str, min_bucket: int = cat
     return c.join(cat.buckets(c, min_bucket).select("id", "bucket", "slug"), "id")
 
 
-def slug_exists(folded: DataFrame, slug: str) -> bool:
-    """One-row existence lookup for a category slug."""
-    return len(folded.where(F.col("slug") == slug).select("slug").limit(1).collect()) > 0
+def _warn_if_unknown(folded: DataFrame, slug: str) -> None:
+    """Report a slug that no record has."""
+    if folded.where(F.col("slug") == slug).isEmpty():
+        logging.getLogger(__name__).warning("category %r not found", slug)
 
 
 def browse_category(spark: SparkSession, data_dir: str, slug: str = "computers-accessories",
                     min_bucket: int = cat.MIN_BUCKET) -> DataFrame:
-    """Records of one browse category by slug; an unknown slug gives no rows.
+    """Records of one browse category by slug.
 
-    Whether the slug exists is reported through ``category_exists``.
+    An unknown slug gives no rows and a warning; ``category_exists`` has the
+    same answer as a table.
     """
-    c = _catalog_positions(spark, data_dir, min_bucket)
+    c = materialize(_catalog_positions(spark, data_dir, min_bucket).select("id", "title", "price", "pos", "slug"))
+    _warn_if_unknown(c, slug)
     return c.where(F.col("slug") == slug).select("id", "title", "price", "pos")
 
 
@@ -186,7 +189,6 @@ def search_suggest(spark: SparkSession, data_dir: str, q: str = "charger") -> Da
 
 def catalog_sort_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position of every record under each storefront sort order."""
-    from recoforge.operators.ranking import materialize
     c = materialize(cat.with_pos(load_catalog(spark, data_dir)).select(
         "id", "pos", "rating_number", "average_rating", "price", "title"))
     out = c.select("id", "pos")
@@ -213,8 +215,7 @@ def catalog_page(spark: SparkSession, data_dir: str, q: str = "", slug: str | No
     c = load_catalog(spark, data_dir)
     if slug is not None:
         folded = cat.buckets(c, min_bucket)
-        if not slug_exists(folded, slug):
-            logging.getLogger(__name__).warning("category %r not found", slug)
+        _warn_if_unknown(folded, slug)
         c = c.join(folded.select("id", "slug"), "id")
     m = _matches(c, q, slug).select("id", "title", "price", "rating_number", "average_rating")
     total = m.count()
@@ -240,7 +241,7 @@ SIMILAR_MAX = 24
 
 def product_detail(spark: SparkSession, data_dir: str, id: str | None = None,
                    similar: int = SIMILAR_DEFAULT, min_bucket: int = cat.MIN_BUCKET) -> DataFrame:
-    """Product page rows: the record (rank 0) and its nearest stored neighbours."""
+    """Product page rows: the record (rank 0) and its nearest stored neighbours; none, and a warning, if it is unknown."""
     if not 0 <= similar <= SIMILAR_MAX:
         raise ValueError(f"similar must be within 0..{SIMILAR_MAX}")
     c = load_catalog(spark, data_dir)
@@ -248,6 +249,8 @@ def product_detail(spark: SparkSession, data_dir: str, id: str | None = None,
     if id is None:
         first = c.agg(F.min("id")).collect()[0][0]
         id = first
+    if c.where(F.col("id") == id).isEmpty():
+        logging.getLogger(__name__).warning("product %r not found", id)
     rec = c.where(F.col("id") == id).join(folded, "id")
     product = rec.select(
         F.lit("product").alias("kind"), F.lit(0).alias("rank"), "id", "title", "price", "bucket",
@@ -256,7 +259,7 @@ def product_detail(spark: SparkSession, data_dir: str, id: str | None = None,
         F.lit(None).cast("double").alias("score"))
     if similar == 0:
         return product
-    model = read_model(spark, data_dir)
+    model = read_valid_model(spark, data_dir)
     known = model.items.where(F.col("parent_asin") == id).select("parent_asin")
     nb = (model.neighbours.where((F.col("parent_asin") == id) & (F.col("neighbour_asin") != id))
           .join(known, "parent_asin", "left_semi")

@@ -277,7 +277,7 @@ def distribution_hist(spark: SparkSession, data_dir: str, bins: int = HIST_BINS)
     ranges = values.groupBy("measure").agg(F.min("x").alias("lo_all"), F.max("x").alias("hi_all"))
     w = (F.col("hi_all") - F.col("lo_all")) / bins
     b = F.when(F.col("hi_all") == F.col("lo_all"), 1).otherwise(
-        F.least(F.lit(bins), (F.floor((F.col("x") - F.col("lo_all")) / w) + 1).cast("int")))
+        F.least(F.lit(bins), (F.floor((F.col("x") - F.col("lo_all")) * bins / (F.col("hi_all") - F.col("lo_all"))) + 1).cast("int")))
     counted = (values.join(F.broadcast(ranges), "measure").select("measure", b.alias("bin"))
                .groupBy("measure", "bin").agg(F.count(F.lit(1)).alias("count")))
     grid = ranges.join(spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")), how="cross")

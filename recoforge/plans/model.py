@@ -20,7 +20,7 @@ from recoforge.operators import scoring as sc
 from recoforge.operators.catalog import buckets, category_index
 from recoforge.operators.ranking import materialize, top_k_per_group
 from recoforge.plans.catalog import load_catalog, meta_dedup_first
-from recoforge.sources.model import FORMAT_VERSION, read_model
+from recoforge.sources.model import integrity_checks, read_model, read_valid_model
 from recoforge.session import scratch_path
 from recoforge.sources.tables import read_ratings, read_table
 
@@ -31,10 +31,11 @@ HISTORY_N = 6
 class ModelContext:
     """Lazily built inputs shared by the model jobs of one call."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, serving: bool = False):
+        """``serving`` refuses a model that fails a check."""
         self.spark = spark
         self.data_dir = data_dir
-        self.model = read_model(spark, data_dir)
+        self.model = (read_valid_model if serving else read_model)(spark, data_dir)
 
     @cached_property
     def scalars(self) -> dict:
@@ -177,7 +178,7 @@ def _recommend(ctx: ModelContext, alpha: float, top_n: int, users: DataFrame | N
 
 def recommend_topn(spark: SparkSession, data_dir: str, top_n: int = TOP_N, alpha: float | None = None) -> DataFrame:
     """Top-N hybrid picks for every model user with the two weighted halves."""
-    ctx = ModelContext(spark, data_dir)
+    ctx = ModelContext(spark, data_dir, serving=True)
     recs = _recommend(ctx, _alpha(ctx, alpha), top_n)
     return recs.select("user_id", "rank", "parent_asin", "score", "collaborative", "content")
 
@@ -194,7 +195,7 @@ def recommend_new_users(spark: SparkSession, data_dir: str, top_n: int = TOP_N)
     the product vectors as they are. Shoppers who rated no product of the model
     have no rows; popular products serve them.
     """
-    ctx = ModelContext(spark, data_dir)
+    ctx = ModelContext(spark, data_dir, serving=True)
     unseen = ctx.train.join(ctx.model.users.select("user_id"), "user_id", "left_anti")
     history = materialize(sc.model_history(unseen, ctx.model, model_users_only=False))
     products = ctx.model.items.where("als_factors is not null").select(
@@ -239,8 +240,7 @@ def recommend_products(spark: SparkSession, data_dir: str, user_id: str | None =
         raise ValueError("top_n must be within 1..100")
     if not 0 <= history_n <= 50:
         raise ValueError("history_n must be within 0..50")
-    require_valid_model(spark, data_dir)
-    ctx = ModelContext(spark, data_dir)
+    ctx = ModelContext(spark, data_dir, serving=True)
     a = _alpha(ctx, alpha)
     if user_id is None:
         user_id = ctx.model.users.agg(F.min("user_id")).collect()[0][0]
@@ -640,54 +640,7 @@ def sample_shoppers(spark: SparkSession, data_dir: str, n: int = 10, scan: int =
 
 def model_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every invariant of the stored bundle as one row: check, got, expected, ok."""
-    m = read_model(spark, data_dir)
-    info = m.info.agg(F.count(F.lit(1)).alias("info_rows"), F.first("n_factors").alias("k"),
-                      F.first("alpha").alias("alpha"), F.first("format_version").alias("version"))
-    k = F.col("k")
-    users = m.users.join(F.broadcast(info.select("k")), how="cross").agg(
-        F.count(F.lit(1)).alias("rows"), F.countDistinct("user_id").alias("distinct"),
-        F.count(F.when((F.size("factors") == k) & (F.size("als_factors") == k), 1)).alias("width_ok"))
-    items = m.items.join(F.broadcast(info.select("k")), how="cross").agg(
-        F.count(F.lit(1)).alias("rows"), F.countDistinct("parent_asin").alias("distinct"),
-        F.count(F.when((F.size("factors") == k) & (F.size("als_factors") == k), 1)).alias("width_ok"))
-    ids = m.items.select("parent_asin")
-    nb = m.neighbours
-    known = (nb.join(ids, "parent_asin", "left_semi")
-             .join(ids.withColumnRenamed("parent_asin", "neighbour_asin"), "neighbour_asin", "left_semi"))
-    nb_stats = nb.agg(F.count(F.lit(1)).alias("rows"),
-                      F.count(F.when(F.col("parent_asin") == F.col("neighbour_asin"), 1)).alias("self"))
-    known_n = known.agg(F.count(F.lit(1)).alias("known"))
-    u, i = users.alias("u"), items.alias("i")
-    all_ = (u.join(i, how="cross").join(nb_stats.alias("n"), how="cross").join(known_n, how="cross")
-            .join(info, how="cross"))
-    checks = [
-        ("user ids unique", F.col("u.distinct"), F.col("u.rows")),
-        ("item ids unique", F.col("i.distinct"), F.col("i.rows")),
-        ("user factor width", F.col("u.width_ok"), F.col("u.rows")),
-        ("item factor width", F.col("i.width_ok"), F.col("i.rows")),
-        ("neighbour items known", F.col("known"), F.col("n.rows")),
-        ("no self neighbour", F.col("n.self"), F.lit(0)),
-        ("alpha in range", F.when((F.col("alpha") >= 0) & (F.col("alpha") <= 1), 1).otherwise(0), F.lit(1)),
-        ("format version", F.col("version"), F.lit(FORMAT_VERSION)),
-        ("one info row", F.col("info_rows"), F.lit(1)),
-    ]
-    rows = all_.select(F.explode(F.array(*[
-        F.struct(F.lit(name).alias("check"), got.cast("bigint").alias("got"), exp.cast("bigint").alias("expected"))
-        for name, got, exp in checks])).alias("c"))
-    return rows.select("c.check", "c.got", "c.expected",
-                       F.coalesce(F.col("c.got") == F.col("c.expected"), F.lit(False)).alias("ok"))
-
-
-class ModelIntegrityError(RuntimeError):
-    """A stored bundle failed one or more invariants."""
-
-
-def require_valid_model(spark: SparkSession, data_dir: str) -> None:
-    """Refuse a bundle with any failed check, naming all failures at once."""
-    failed = [r for r in model_integrity(spark, data_dir).collect() if not r["ok"]]
-    if failed:
-        raise ModelIntegrityError("; ".join(f"{r['check']}: got {r['got']}, expected {r['expected']}"
-                                            for r in failed))
+    return integrity_checks(read_model(spark, data_dir))
 
 
 def model_summary(spark: SparkSession, data_dir: str, alpha: float | None = None) -> DataFrame:
@@ -708,7 +661,7 @@ def model_summary(spark: SparkSession, data_dir: str, alpha: float | None = None
 
 def similar_items(spark: SparkSession, data_dir: str, id: str | None = None, k: int = 8) -> DataFrame:
     """The k nearest stored neighbours of one model item; an unknown id raises KeyError."""
-    m = read_model(spark, data_dir)
+    m = read_valid_model(spark, data_dir)
     if id is None:
         id = m.items.agg(F.min("parent_asin")).collect()[0][0]
     if not m.items.where(F.col("parent_asin") == id).limit(1).collect():
@@ -720,7 +673,7 @@ def similar_items(spark: SparkSession, data_dir: str, id: str | None = None, k:
 
 def similar_items_all(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
     """Top-k stored neighbours of every model item at once."""
-    m = read_model(spark, data_dir)
+    m = read_valid_model(spark, data_dir)
     rows = (m.neighbours.where(F.col("neighbour_asin") != F.col("parent_asin"))
             .join(m.items.select("parent_asin"), "parent_asin", "left_semi"))
     top = top_k_per_group(rows, ["parent_asin"], [F.col("sim").desc(), F.col("neighbour_asin").asc()], k)

@@ -116,7 +116,39 @@ select basket_id, count(*) as lines,
 from m group by 1
 """
 
+RATINGS_AS_OF = """
+with h as (select user_id, 'valid' as split, parent_asin, rating, timestamp from ratings_valid
+           union all select user_id, 'test', parent_asin, rating, timestamp from ratings_test),
+e as (select parent_asin, rating, timestamp from ratings_train union all select parent_asin, rating, timestamp from h)
+select h.user_id, h.split, h.parent_asin, h.rating, h.timestamp, count(e.rating) as ratings_before, avg(e.rating::double) as mean_before
+from h left join e on e.parent_asin = h.parent_asin and e.timestamp < h.timestamp and e.rating is not null
+group by all
+"""
+
+RATING_TREND = """
+with d as (
+  select parent_asin, (epoch_ms(timestamp))::date as day, count(*) as n, sum(rating::double) as total
+  from ratings_train where parent_asin is not null and rating is not null group by 1, 2),
+s as (
+  select parent_asin, day, sum(n) over now as n, sum(total) over now as total, sum(n) over earlier as n0, sum(total) over earlier as total0
+  from d window
+    now as (partition by parent_asin order by day range between interval 29 days preceding and current row),
+    earlier as (partition by parent_asin order by day range between interval 59 days preceding and interval 30 days preceding))
+select parent_asin, day, n::bigint as ratings_30d, total / n as mean_30d, total / n - total0 / n0 as change from s
+"""
+
+REVIEW_RINGS = """
+with r as (select distinct user_id, parent_asin, timestamp as at from ratings_train
+           where user_id is not null and parent_asin is not null and rating is not null),
+m as (select distinct a.user_id as user_a, b.user_id as user_b, a.parent_asin
+      from r a join r b on a.parent_asin = b.parent_asin and a.user_id < b.user_id and abs(a.at - b.at) <= 7 * 86400000)
+select user_a, user_b, count(*) as products, list_sort(list(parent_asin)) as parent_asins from m group by 1, 2 having count(*) >= 3
+"""
+
 ORACLE_SQL = {
+    "ratings_as_of": RATINGS_AS_OF,
+    "rating_trend": RATING_TREND,
+    "review_rings": REVIEW_RINGS,
     "popularity_threshold": POPULARITY_THRESHOLD,
     "ratings_rejects": RATINGS_REJECTS,
     "basket_totals": BASKET_TOTALS,

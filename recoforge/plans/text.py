@@ -11,7 +11,6 @@ import datetime as dt
 import logging
 import os
 
-import numpy as np
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +21,9 @@ from recoforge.operators import similarity as sim
 from recoforge.operators.components import connected_components
 from recoforge.operators.neighbour_index import similar_products
 from recoforge.operators.ranking import global_row_number, materialize
+from recoforge.operators.svd import truncated_svd
 from recoforge.plans.catalog import load_catalog
-from recoforge.plans.dataset import build_interactions, train_cells
+from recoforge.plans.dataset import build_interactions, single_pass_filter, train_cells
 from recoforge.session import scratch_path
 from recoforge.sources.model import FORMAT_VERSION
 from recoforge.sources.tables import read_ratings, read_table
@@ -138,48 +138,25 @@ def als_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_als(train_cells(spark, data_dir))
 
 
-def fit_svd(residual_cells: DataFrame, k: int = N_FACTORS):
-    """Truncated SVD of the users x items residual matrix (0 on unobserved cells).
-
-    Returns (user_factors, item_factors, sigma): user factors are U_k S_k,
-    item factors V_k, both as (id, factors ARRAY<DOUBLE>). Rows enter Spark's
-    distributed ``IndexedRowMatrix.computeSVD`` as sparse vectors.
-    """
-    from pyspark.mllib.linalg import Vectors
-    from pyspark.mllib.linalg.distributed import IndexedRow, IndexedRowMatrix
-
-    users, items, x = _indexed(residual_cells)
-    n_users = users.count()
-    n_items = items.count()
-    k = min(k, min(n_users, n_items) - 1)
-    if k < 1:
-        raise ValueError("the residual matrix is too small for a truncated SVD")
-    rows = x.groupBy("u").agg(F.sort_array(F.collect_list(F.struct("i", "residual"))).alias("cells"))
-    rdd = rows.rdd.map(lambda r: IndexedRow(
-        r["u"], Vectors.sparse(n_items, [c["i"] for c in r["cells"]], [c["residual"] for c in r["cells"]])))
-    svd = IndexedRowMatrix(rdd, n_users, n_items).computeSVD(k, computeU=True)
-    s = np.asarray(svd.s.toArray())
-    spark = residual_cells.sparkSession
-    u_rows = svd.U.rows.map(lambda r: (int(r.index), [float(v) for v in (r.vector.toArray() * s)]))
-    uf = spark.createDataFrame(u_rows, "u int, factors array<double>").join(users, "u").select(
-        F.col("user_id").alias("id"), "factors")
-    v = svd.V.toArray()
-    # V is n_items x k (Spark returns it as a local matrix); ship it as rows.
-    v_df = spark.createDataFrame([(int(i), [float(x) for x in v[i]]) for i in range(v.shape[0])],
-                                 "i int, factors array<double>")
-    itf = v_df.join(items, "i").select(F.col("parent_asin").alias("id"), "factors")
-    return uf, itf, [float(x) for x in s]
+def _with_approximation(residual_cells: DataFrame, k: int) -> DataFrame:
+    """Each cell's residual and its value in the best approximation of rank k."""
+    cells = materialize(residual_cells.select("user_id", "parent_asin", "residual"))
+    users, items, _ = truncated_svd(cells.withColumnRenamed("residual", "value"), k, RANDOM_SEED)
+    found = (cells.join(users.select(F.col("id").alias("user_id"), F.col("x").alias("u")), "user_id")
+             .join(items.select(F.col("id").alias("parent_asin"), F.col("x").alias("v")), "parent_asin"))
+    dot = F.aggregate(F.zip_with("u", "v", lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
+    return found.select("user_id", "parent_asin", "residual", dot.alias("approx"))
 
 
 def svd_factors(spark: SparkSession, data_dir: str, k: int = N_FACTORS) -> DataFrame:
     """Residual and its rank-k approximation on every observed training cell."""
-    res = ops.residuals(train_cells(spark, data_dir)).withColumnRenamed("value", "v")
-    res = res.checkpoint(eager=True)
-    uf, itf, _ = fit_svd(res, k)
-    approx = (res.join(uf.select(F.col("id").alias("user_id"), F.col("factors").alias("uf")), "user_id")
-              .join(itf.select(F.col("id").alias("parent_asin"), F.col("factors").alias("vf")), "parent_asin"))
-    dot = F.aggregate(F.zip_with("uf", "vf", lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
-    return approx.select("user_id", "parent_asin", "residual", dot.alias("approx"))
+    return _with_approximation(ops.residuals(train_cells(spark, data_dir)), k)
+
+
+def mean_bias_factors(spark: SparkSession, data_dir: str, k: int = 30) -> DataFrame:
+    """The older factor model: undamped biases, and 30 factors of what they leave, on users and products with five ratings."""
+    cells = ops.cells(single_pass_filter(spark, data_dir).where("rating > 0"))
+    return _with_approximation(ops.undamped_residuals(materialize(cells)), k)
 
 
 # ---------------------------------------------------------------- training job
@@ -194,16 +171,16 @@ def train_bundle(spark: SparkSession, data_dir: str, out_dir: str, k: int = N_FA
     bu = ops.user_biases(cells)
     bi = ops.item_biases(cells, bu)
     res = ops.residuals(cells).checkpoint(eager=True)
-    uf, itf, sigma = fit_svd(res, k)
+    uf, itf, sigma = truncated_svd(res.select("user_id", "parent_asin", F.col("residual").alias("value")), k, RANDOM_SEED)
     als = fit_als(cells, rank=k).checkpoint(eager=True)
     users = (bu.select("user_id", F.col("bias").cast("float").alias("bias"))
-             .join(uf.select(F.col("id").alias("user_id"), F.col("factors").cast("array<float>").alias("factors")),
+             .join(uf.select(F.col("id").alias("user_id"), F.col("x").cast("array<float>").alias("factors")),
                    "user_id")
              .join(als.where(F.col("kind") == "user").select(F.col("id").alias("user_id"),
                                                                F.col("factors").alias("als_factors")), "user_id"))
     items = (bi.select("parent_asin", F.col("bias").cast("float").alias("bias"))
              .join(itf.select(F.col("id").alias("parent_asin"),
-                              F.col("factors").cast("array<float>").alias("factors")), "parent_asin")
+                              F.col("x").cast("array<float>").alias("factors")), "parent_asin")
              .join(als.where(F.col("kind") == "item").select(F.col("id").alias("parent_asin"),
                                                                F.col("factors").alias("als_factors")), "parent_asin"))
     model_ids = items.select("parent_asin")
@@ -291,13 +268,13 @@ def grid_search(spark: SparkSession, data_dir: str, factors: tuple = GRID_FACTOR
     """
     cells = train_cells(spark, data_dir).checkpoint(eager=True)
     res = ops.residuals(cells).checkpoint(eager=True)
-    uf, itf, _ = fit_svd(res, max(factors))
+    uf, itf, _ = truncated_svd(res.select("user_id", "parent_asin", F.col("residual").alias("value")), max(factors), RANDOM_SEED)
     bu = ops.user_biases(cells).select("user_id", F.col("bias").alias("bu"))
     bi = ops.item_biases(cells).select("parent_asin", F.col("bias").alias("bi"))
     mu = cells.agg((F.sum("rating") / F.count(F.lit(1))).alias("mu"))
     valid = (ops.drop_null_keys(read_ratings(spark, data_dir, "valid"))
-             .join(uf.select(F.col("id").alias("user_id"), F.col("factors").alias("uf")), "user_id")
-             .join(itf.select(F.col("id").alias("parent_asin"), F.col("factors").alias("vf")), "parent_asin")
+             .join(uf.select(F.col("id").alias("user_id"), F.col("x").alias("uf")), "user_id")
+             .join(itf.select(F.col("id").alias("parent_asin"), F.col("x").alias("vf")), "parent_asin")
              .join(bu, "user_id").join(bi, "parent_asin").join(F.broadcast(mu), how="cross"))
     grid = [(f, a) for f in factors for a in alphas]
     cols = []

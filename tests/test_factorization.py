@@ -4,7 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from recoforge.plans.text import fit_als, fit_svd
+from recoforge.operators.interactions import undamped_residuals
+from recoforge.operators.svd import truncated_svd
+from recoforge.plans.text import fit_als
 
 
 def _cells(spark, pairs):
@@ -55,23 +57,29 @@ def test_als_objective_below_zero_factors(spark):
     assert loss <= zero
 
 
-def test_svd_reconstruction_matches_numpy(spark):
+@pytest.mark.parametrize("shape, k", [((12, 9), 4), ((150, 110), 8)])
+def test_svd_reconstruction_matches_numpy(spark, shape, k):
     rng = np.random.default_rng(3)
-    n_u, n_i, k = 12, 9, 4
-    dense = np.zeros((n_u, n_i))
-    rows = []
-    for u in range(n_u):
-        for i in rng.choice(n_i, 5, replace=False):
-            v = float(rng.normal())
-            dense[u, i] = v
-            rows.append((f"u{u:02d}", f"i{i:02d}", v))
-    res = spark.createDataFrame(rows, "user_id string, parent_asin string, residual double")
-    uf, itf, sigma = fit_svd(res, k)
-    U, s, Vt = np.linalg.svd(dense, full_matrices=False)
+    strengths = 0.7 ** np.arange(min(shape))
+    dense = (rng.normal(size=(shape[0], len(strengths))) * strengths) @ rng.normal(size=(len(strengths), shape[1]))
+    dense *= rng.random(shape) < 0.98
+    rows = [(f"u{u:03d}", f"i{i:03d}", float(dense[u, i])) for u, i in zip(*np.nonzero(dense))]
+    users, items, sigma = truncated_svd(spark.createDataFrame(rows, "user_id string, parent_asin string, value double"), k)
+    left, s, right = np.linalg.svd(dense, full_matrices=False)
     np.testing.assert_allclose(sigma, s[:k], rtol=1e-6)
-    approx = (U[:, :k] * s[:k]) @ Vt[:k]
-    u = {r["id"]: np.asarray(r["factors"]) for r in uf.collect()}
-    v = {r["id"]: np.asarray(r["factors"]) for r in itf.collect()}
-    for uid, iid, _ in rows:
-        got = u[uid] @ v[iid]
-        assert got == pytest.approx(approx[int(uid[1:]), int(iid[1:])], abs=1e-6 * s[0])
+    u, v = (np.array([r.x for r in sorted(side.collect())]) for side in (users, items))
+    assert np.abs(u @ v.T - (left[:, :k] * s[:k]) @ right[:k]).max() <= 1e-6 * s[0]
+
+
+def test_svd_of_a_matrix_of_lower_rank_has_fewer_factors(spark):
+    rows = [(f"u{u}", f"i{i}", float((u + 1) * (i + 2))) for u in range(6) for i in range(5)]
+    users, items, sigma = truncated_svd(spark.createDataFrame(rows, "user_id string, parent_asin string, value double"), 3)
+    assert len(sigma) == 1
+    u, v = ({r.id: r.x[0] for r in side.collect()} for side in (users, items))
+    assert all(u[a] * v[b] == pytest.approx(x) for a, b, x in rows)
+
+
+def test_undamped_residuals(spark):
+    cells = spark.createDataFrame([("a", "x", 5.0), ("a", "y", 2.0), ("b", "x", 2.0)], "user_id string, parent_asin string, rating double")
+    found = {(r.user_id, r.parent_asin): r.residual for r in undamped_residuals(cells).collect()}
+    assert found == pytest.approx({("a", "x"): 5 + 3 - 3.5 - 3.5, ("a", "y"): 2 + 3 - 3.5 - 2, ("b", "x"): 2 + 3 - 2 - 3.5})

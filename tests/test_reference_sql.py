@@ -3,13 +3,14 @@
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 
-from recoforge.plans import catalog, dataset, model
+from recoforge.plans import catalog, dataset, model, timeline
 from recoforge.plans.reference_sql import ORACLE_SQL
 
-TABLES = ("ratings_train", "model_users", "model_items", "item_neighbours", "model_info", "cart_lines")
+TABLES = ("ratings_train", "ratings_valid", "ratings_test", "model_users", "model_items", "item_neighbours", "model_info", "cart_lines")
 JOBS = {
     "popularity_threshold": dataset.popularity_threshold,
     "ratings_rejects": dataset.ratings_rejects,
@@ -22,6 +23,9 @@ JOBS = {
     "item_popularity": model.item_popularity,
     "content_scores": model.content_scores,
     "similar_items_all": model.similar_items_all,
+    "ratings_as_of": timeline.ratings_as_of,
+    "rating_trend": timeline.rating_trend,
+    "review_rings": timeline.review_rings,
 }
 
 
@@ -31,7 +35,7 @@ def _canon(df):
         if df[c].dtype.kind == "f":
             df[c] = df[c].astype("float64").round(6)
         else:
-            df[c] = df[c].astype(object).where(df[c].notna(), None).astype(str)
+            df[c] = df[c].astype(object).where(df[c].notna(), None).map(lambda x: list(x) if isinstance(x, np.ndarray) else x).astype(str)
     return df.sort_values(list(df.columns)).reset_index(drop=True)
 
 

@@ -6,8 +6,8 @@ space that a visible character follows, and between a letter and a punctuation
 mark. The pieces repeat a lot, so each distinct piece of a slice is encoded
 once, and pieces that occur again are remembered between the tasks of a worker.
 Cuts before characters that may be Unicode white space, or that begin a special
-string, are left out. Byte-level tokenizers get new pieces many at a time, as
-one text: the lengths of its tokens tell which piece each belongs to.
+string, are left out. Most new pieces are encoded many at a time, as one text:
+the lengths of its tokens, or tokens that end words, tell which piece each belongs to.
 """
 
 from __future__ import annotations
@@ -28,6 +28,9 @@ _VISIBLE = byte_table(bytes([*range(0x21, 0x7F), *(b for b in range(0xC3, 0xF5)
 #: Pieces that can follow any other piece: those cut before a space and a visible character.
 _FOLLOWS = re.compile(" [!-~\u00c0-\u0fff\u4000-\U0010ffff]")
 
+#: Pieces that are one word under any pattern that keeps letters together, in any Unicode normal form.
+_WORD = re.compile(" [A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+")
+
 _LETTER = byte_table(bytes([*range(0x41, 0x5B), *range(0x61, 0x7B)]))
 _STOP = byte_table(b",.!?;:")
 
@@ -52,6 +55,9 @@ class PieceEncoder:
         self._visible[[t.encode()[0] for t in special if t]] = False
         self.width = max(self._tokenizer.get_vocab().values()) + 1  # all ids are below
         self._token_bytes = self._byte_lengths(special)
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._ends_word = np.zeros(self.width, dtype=bool)
+        self._ends_word[[i for token, i in self._tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
         self._known: dict[str, bytes] = {}   # pieces that occurred again
         self._recent: dict[str, bytes] = {}  # all pieces of the last slice
 
@@ -69,11 +75,16 @@ class PieceEncoder:
             sizes[vocabulary[token]] = len(token.encode())
         return sizes
 
-    def _encode_joined(self, pieces: list[str], sizes: np.ndarray) -> list[bytes]:
-        """Ids of pieces of the given sizes in bytes, encoded as one text."""
+    def _encode_joined(self, pieces: list[str], sizes: np.ndarray) -> list[bytes] | None:
+        """Ids of pieces of the given sizes in bytes, encoded as one text. None if its tokens cannot be dealt to the pieces."""
         text = self._tokenizer.encode_batch_fast(["".join(pieces)], add_special_tokens=False)[0]
         ids = np.array(text.ids, dtype=np.uint32)
-        ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), np.cumsum(sizes)) + 1
+        if self._token_bytes is not None:
+            ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), np.cumsum(sizes)) + 1
+        else:
+            ends = np.flatnonzero(self._ends_word[ids]) + 1
+            if len(ends) != len(pieces):
+                return None
         flat, edges = ids.tobytes(), [0, *(4 * ends).tolist()]
         return [flat[a:b] for a, b in zip(edges, edges[1:])]
 
@@ -89,16 +100,17 @@ class PieceEncoder:
         ends = np.append(starts, len(data)).astype(np.int64)
         pieces = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(data)])
         pieces = pieces.dictionary_encode()
-        distinct, which = pieces.dictionary.to_pylist(), pieces.indices.to_numpy()
+        distinct, which = pieces.dictionary.to_numpy(zero_copy_only=False).tolist(), pieces.indices.to_numpy()
         known, recent = self._known, self._recent
         ids = [known.get(x) or recent.get(x) for x in distinct]
         new = [i for i, found in enumerate(ids) if found is None]
-        if self._token_bytes is not None:
+        if self._token_bytes is not None or self._ends_word.any():
             sizes = pc.binary_length(pieces.dictionary).to_numpy()
-            follow = [i for i in new if _FOLLOWS.match(distinct[i])]
+            joins = _FOLLOWS.match if self._token_bytes is not None else _WORD.fullmatch
+            follow = [i for i in new if joins(distinct[i])]
             for at in range(0, len(follow), 1024):
                 some = follow[at:at + 1024]
-                for i, found in zip(some, self._encode_joined([distinct[i] for i in some], sizes[some])):
+                for i, found in zip(some, self._encode_joined([distinct[i] for i in some], sizes[some]) or []):
                     ids[i] = found
             new = [i for i in new if ids[i] is None]
         for at in range(0, len(new), 1024):

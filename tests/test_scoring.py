@@ -143,3 +143,29 @@ def test_new_users_get_the_vectors_that_training_would_give_them(spark, sf001, t
     assert set(got["user_id"]) == {u for u, picks in want.items() if picks}
     for user, mine in got.sort_values("rank").groupby("user_id"):
         np.testing.assert_allclose(mine["score"], [s for _, s in want[user]], atol=1e-6)
+
+
+def test_neighbour_hits_do_not_widen_the_rows_of_users(spark):
+    """Users reach far more products than they rate; their rows must hold only what they rated."""
+    from recoforge.operators import scoring
+    from recoforge.sources.model import ModelBundle
+    ids = [f"P{i:03d}" for i in range(300)]
+    items = spark.createDataFrame([(i, [1.0], [1.0], 0.0) for i in ids], "parent_asin string, als_factors array<double>, factors array<double>, bias double")
+    users = spark.createDataFrame([("u", [1.0], [1.0], 0.0)], "user_id string, als_factors array<double>, factors array<double>, bias double")
+    lists = spark.createDataFrame([("P000", i, 0.5) for i in ids[1:]], "parent_asin string, neighbour_asin string, sim double")
+    model = ModelBundle(users, items, lists, None)
+    history = spark.createDataFrame([("u", "P000", 5.0)], "user_id string, parent_asin string, value double")
+    links = scoring.linked_items(model)
+    row = scoring.user_features(model, history, links, 3.0).first()
+    assert (row["d1"], row["d2"]) == (2.0 * 299, 4.0 * 299)
+    assert max(len(v) for v in row if isinstance(v, list)) == 1
+
+
+def test_leading_scores_hold_the_best_and_the_first_of_equal_ones():
+    from recoforge.operators.scoring import _leading
+    score = np.random.default_rng(1).integers(0, 40, (30, 1000)).astype(float)
+    score[3, 5:] = -np.inf
+    score[4] = 7.0
+    for row, found in zip(score, _leading(score, 10)):
+        best = [i for i in np.lexsort((np.arange(1000), -row))[:10] if np.isfinite(row[i])]
+        assert set(best) <= set(found) and len(found) < 200

@@ -74,4 +74,5 @@ def close_pairs(rows: DataFrame, user: str, key: str, time: str, within: int, si
     found = (dealt.join(same, on).where("user < other").select("user", "other", "key")
              .union(dealt.join(later, on).where((F.col("user") != F.col("other")) & (F.col("then") - F.col("last") <= within))
                     .select(F.least("user", "other"), F.greatest("user", "other"), "key")))
-    return found.distinct().select(F.col("user").alias("user_a"), F.col("other").alias("user_b"), F.col("key").alias(key))
+    # dealt by pair, so that sums over the products of a pair need no other shuffle
+    return found.repartition("user", "other").distinct().select(F.col("user").alias("user_a"), F.col("other").alias("user_b"), F.col("key").alias(key))

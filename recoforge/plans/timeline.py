@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recoforge.operators.ranking import global_row_number
 from recoforge.operators.timeline import close_pairs, moving_sums, state_before
 from recoforge.sources.tables import RATING_SPLITS, read_ratings
 
@@ -41,6 +42,15 @@ def review_rings(spark: SparkSession, data_dir: str, days: int = 7, least: int =
     rows = read_ratings(spark, data_dir, "train").where("user_id is not null and parent_asin is not null and rating is not null")
     # users with fewer products are in no such pair
     busy = rows.groupBy("user_id").agg(F.count_distinct("parent_asin").alias("n")).where(F.col("n") >= least)
-    met = close_pairs(rows.join(busy, "user_id", "left_semi"), "user_id", "parent_asin", "timestamp", days * DAY_MS)
-    return (met.groupBy("user_a", "user_b").agg(F.count(F.lit(1)).alias("products"), F.array_sort(F.collect_list("parent_asin")).alias("parent_asins"))
-            .where(F.col("products") >= least))
+    rows = rows.join(busy, "user_id", "left_semi").select("user_id", "parent_asin", "timestamp")
+    # pairs are many more than rows, so they hold numbers in the order of the names
+    users, products = (global_row_number(rows.select(c).distinct(), [F.col(c).asc()], f"{c}_no") for c in ("user_id", "parent_asin"))
+    numbered = rows.join(users, "user_id").join(products, "parent_asin").select("user_id_no", "parent_asin_no", "timestamp")
+    met = close_pairs(numbered, "user_id_no", "parent_asin_no", "timestamp", days * DAY_MS)
+    pairs = (met.groupBy("user_a", "user_b").agg(F.count(F.lit(1)).alias("products"), F.collect_list("parent_asin_no").alias("nos"))
+             .where(F.col("products") >= least))
+    name = lambda side: users.select(F.col("user_id_no").alias(side), F.col("user_id").alias(f"{side}_name"))
+    named = (pairs.select("user_a", "user_b", "products", F.explode("nos").alias("parent_asin_no")).join(products, "parent_asin_no")
+             .groupBy("user_a", "user_b", "products").agg(F.array_sort(F.collect_list("parent_asin")).alias("parent_asins")))
+    return named.join(name("user_a"), "user_a").join(name("user_b"), "user_b").select(
+        F.col("user_a_name").alias("user_a"), F.col("user_b_name").alias("user_b"), "products", "parent_asins")

@@ -83,3 +83,17 @@ def test_undamped_residuals(spark):
     cells = spark.createDataFrame([("a", "x", 5.0), ("a", "y", 2.0), ("b", "x", 2.0)], "user_id string, parent_asin string, rating double")
     found = {(r.user_id, r.parent_asin): r.residual for r in undamped_residuals(cells).collect()}
     assert found == pytest.approx({("a", "x"): 5 + 3 - 3.5 - 3.5, ("a", "y"): 2 + 3 - 3.5 - 2, ("b", "x"): 2 + 3 - 2 - 3.5})
+
+
+def test_repeated_product_sends_no_vector_for_each_cell(spark, monkeypatch):
+    from recoforge.operators import svd
+    rng = np.random.default_rng(5)
+    matrix = np.where(rng.random((40, 12)) < 0.5, rng.normal(size=(40, 12)), 0)
+    rows = [(f"u{u}", f"i{i:02d}", float(matrix[u, i])) for u, i in zip(*np.nonzero(matrix))]
+    cells = spark.createDataFrame(rows, "user_id string, parent_asin string, value double")
+    vectors = rng.normal(size=(12, 3))
+    block = spark.createDataFrame([(f"i{i:02d}", x.tolist()) for i, x in enumerate(vectors)], svd.VECTORS)
+    monkeypatch.setattr(svd, "CELLS_PER_STEP", 7)
+    dealt, parts = svd._dealt(cells, 40, len(rows))
+    found = {r.id: r.x for r in svd.multiply_twice(dealt, parts, block).collect()}
+    np.testing.assert_allclose([found[f"i{i:02d}"] for i in range(12)], matrix.T @ matrix @ vectors, atol=1e-9)

@@ -169,3 +169,21 @@ def test_leading_scores_hold_the_best_and_the_first_of_equal_ones():
     for row, found in zip(score, _leading(score, 10)):
         best = [i for i in np.lexsort((np.arange(1000), -row))[:10] if np.isfinite(row[i])]
         assert set(best) <= set(found) and len(found) < 200
+
+
+def test_equal_ratings_give_equal_long_tail_predictions(spark, tmp_path):
+    """Weighted means of equal ratings differ by rounding, which must not decide between products. The shop is made up."""
+    rng = np.random.default_rng(3)
+    ids = [f"P{i:02d}" for i in range(60)]
+    lists = [(a, b, float(rng.random())) for a in ids[:5] for b in ids[5:]]
+    tables = {
+        "ratings_train": pd.DataFrame({"user_id": "u", "parent_asin": ids[:5], "rating": np.float32(4.1), "timestamp": 1}),
+        "model_users": pd.DataFrame({"user_id": ["u"], "als_factors": [[1.0]], "factors": [[0.0]], "bias": [0.0]}),
+        "model_items": pd.DataFrame({"parent_asin": ids, "als_factors": [[1.0]] * 60, "factors": [[0.0]] * 60, "bias": 0.0}),
+        "item_neighbours": pd.DataFrame(lists, columns=["parent_asin", "neighbour_asin", "sim"]).astype({"sim": "float32"}),
+        "model_info": pd.DataFrame({"format_version": [3], "global_mean": [3.0], "alpha": [0.5], "n_factors": [1], "sigma": [[1.0]]}),
+    }
+    for name, table in tables.items():
+        table.to_parquet(tmp_path / f"{name}.parquet")
+    found = model.longtail_mix(spark, str(tmp_path)).toPandas().sort_values("rank")
+    assert found["parent_asin"].tolist() == ids[5:15] and found["prediction"].nunique() == 1

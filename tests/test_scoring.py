@@ -123,6 +123,22 @@ def test_content_scores_direction(spark, sf001):
         assert any((u, j) in rated for j in lists.get(i, ()))
 
 
+def test_content_scores_are_finished_where_users_meet_products(spark, sf001, monkeypatch):
+    """Users reach many more products than they rate, so nothing may travel for each of them."""
+    from recoforge.operators import scoring
+    monkeypatch.setattr(scoring, "ITEMS_PER_BLOCK", 70)
+    ctx = model.ModelContext(spark, sf001)
+    want = scoring.content_from_hits(scoring.neighbour_hits(ctx.history, ctx.model), ctx.mu).toPandas()
+    scores = model.content_scores(spark, sf001)
+    plan = scores._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("MapInArrow")]
+    key = ["user_id", "parent_asin"]
+    both = want.merge(scores.toPandas(), on=key, suffixes=("", "_found"), validate="one_to_one")
+    assert len(both) == len(want) == scores.count()
+    for column in ("num", "den", "content"):
+        np.testing.assert_allclose(both[f"{column}_found"], both[column])
+
+
 def test_new_users_get_the_vectors_that_training_would_give_them(spark, sf001, tmp_path):
     train, users, items, nb, info = _tables(sf001)
     known = users.sort_values("user_id").iloc[::2]  # the others are new to this model

@@ -96,6 +96,16 @@ def test_blocks_do_not_change_any_pick(spark, sf001, monkeypatch):
     np.testing.assert_allclose(parts[1], whole[1])
 
 
+def test_users_and_items_are_written_once_however_many_blocks_there_are(spark, sf001, monkeypatch):
+    from recoforge.operators import scoring
+    monkeypatch.setattr(scoring, "ITEMS_PER_BLOCK", 70)
+    ctx = model.ModelContext(spark, sf001)
+    picks = scoring.rank_items(ctx.features(), ctx.item_side(), [scoring.Variant("hybrid")], ctx.mu)
+    plan = picks._jdf.queryExecution().executedPlan().toString()
+    assert "explode" not in plan and "CartesianProduct" in plan
+    assert "Exchange" not in plan[:plan.index("CartesianProduct")]  # lists of several blocks are merged where they arise
+
+
 def test_alpha_one_ranks_by_preference(spark, sf001):
     got = model.recommend_topn(spark, sf001, alpha=1.0).toPandas()
     assert (got["content"].abs() < 1e-12).all()
